@@ -90,9 +90,13 @@ def _compress_train(train: DataFrame, k: int, features: Sequence[str], group: Se
 
 
 def knn_distinct(query_points: DataFrame, train: DataFrame, k: int, features: Sequence[str],
-                 group: Sequence[str] = ()) -> DataFrame:
+                 group: Sequence[str] = (), reach: int = 2) -> DataFrame:
     """Exact k nearest training entries of each distinct query tuple.
 
+    ``reach`` is how many cells around the query's own cell are searched;
+    2 (the default) is what makes the result exact.  A smaller reach gives
+    an approximate search over fewer candidates.
+
     ``query_points``: ``group..., features...`` (distinct).  ``train``:
     ``group..., train_id, features..., label``.  Returns ``group...,
     features..., rank, train_id, distance, label``.
@@ -134,7 +138,7 @@ def knn_distinct(query_points: DataFrame, train: DataFrame, k: int, features: Se
     else:
         enough = F.col("_cnt") >= F.lit(min(k, int(bounds["_n"])))
     chosen = with_counts.where(enough).groupBy(*group, *features).agg(F.min("_lvl").alias("_lvl"))
-    offsets = F.explode(F.sequence(F.lit(-2), F.lit(2)))
+    offsets = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
     probe = chosen.select("*", *[F.floor((F.col(f) - F.lit(lo[f])) / F.pow(F.lit(2), F.col("_lvl")))
                                  .cast("bigint").alias(f"_o{i}") for i, f in enumerate(features)])
     for i in range(len(features)):
