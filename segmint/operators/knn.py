@@ -36,6 +36,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segmint.operators.sequence import salted_join
+
 MAX_GRID_DIMENSIONS = 3
 
 
@@ -71,19 +73,6 @@ def brute_force_neighbors(query: DataFrame, train: DataFrame, k: int, features:
         .select("query_id", "rank", "train_id", "distance", F.col("train_label").alias("label"))
 
 
-def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], salt_of: Column,
-                n_salt: int, how: str = "inner") -> DataFrame:
-    """Equi-join where one key value may hold a large share of ``big``.
-
-    ``big`` rows get a salt in ``[0, n_salt)`` from ``salt_of``; ``small`` is
-    replicated once per salt.  A hot key is then spread over ``n_salt``
-    tasks; ``small`` must have few rows per key.
-    """
-    b = big.withColumn("_salt", F.pmod(salt_of, F.lit(n_salt)).cast("int"))
-    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salt - 1))))
-    return b.join(s, [*keys, "_salt"], how).drop("_salt")
-
-
 def _compress_train(train: DataFrame, k: int, features: Sequence[str], group: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*group, *features).orderBy("train_id")
     return train.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")

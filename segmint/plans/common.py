@@ -55,3 +55,39 @@ def labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_split(spark: SparkSession, folder: str) -> DataFrame:
     return train_query_split(labelled(spark, folder), "shopper_id")
+
+
+# SQL (DuckDB dialect) stating the shared inputs, used to check the jobs.
+CURRENT_MEMBERS_SQL = """current AS (
+  SELECT shopper_id, gender, age, annual_income_k, spending_score, mall_code, joined_on, updated_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY shopper_id ORDER BY updated_at DESC) AS _rn FROM shoppers)
+  WHERE _rn = 1)"""
+
+VALID_POINTS_SQL = """points AS (
+  SELECT shopper_id, age, annual_income_k, spending_score, gender, mall_code FROM current
+  WHERE age BETWEEN 1 AND 120 AND annual_income_k BETWEEN 1 AND 1000 AND spending_score BETWEEN 1 AND 100)"""
+
+LABELLED_SQL = """latest_label AS (
+  SELECT shopper_id, segment_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY shopper_id ORDER BY labelled_at DESC) AS _rn
+    FROM analyst_labels WHERE segment_name IS NOT NULL) WHERE _rn = 1),
+labelled AS (
+  SELECT p.shopper_id, p.age, p.annual_income_k, p.spending_score, sp.segment_name AS label
+  FROM points p JOIN latest_label l USING (shopper_id)
+  JOIN segment_profiles sp
+    ON lower(regexp_replace(l.segment_name, '^\\s+|\\s+$', '', 'g')) = lower(sp.segment_name))"""
+
+SPLIT_SQL = """split AS (
+  SELECT *, CASE WHEN ('0x' || substr(md5('20:' || shopper_id::VARCHAR), 1, 8))::BIGINT * 9 < 7 * 4294967296
+                 THEN 'train' ELSE 'query' END AS split
+  FROM labelled),
+train AS (SELECT * FROM split WHERE split = 'train'),
+query AS (SELECT * FROM split WHERE split = 'query')"""
+
+PROTOTYPES_SQL = """protos AS (
+  SELECT profile_id, segment_name, age::BIGINT AS age, annual_income_k::BIGINT AS annual_income_k,
+         spending_score::BIGINT AS spending_score
+  FROM segment_profiles WHERE active)"""
+
+MEMBER_BASE_SQL = f"WITH {CURRENT_MEMBERS_SQL},\n{VALID_POINTS_SQL}"
+LABELLED_BASE_SQL = f"{MEMBER_BASE_SQL},\n{LABELLED_SQL},\n{SPLIT_SQL}"

@@ -253,3 +253,153 @@ def nearest_prototype(df: DataFrame, protos, prefix: str = "") -> DataFrame:
     ok = valid_features(prefix)
     return df.withColumn("_np", F.when(ok, best)).withColumn("profile_id", F.col("_np.cluster_id")) \
         .withColumn("_d2", F.col("_np.d2")).drop("_np")
+
+
+def kmeans_sql(src: str, id_col: str, features: list[str], k: int | None = None, seed: int = SEED,
+               passes: int = MAX_ITER, init: str | None = None, group: str | None = None) -> str:
+    """DuckDB CTEs stating a truncated-mean k-means fit over the rows of ``src``.
+
+    Passes are unrolled: with integer centres a pass whose shift is at most
+    0.1 moves nothing, so every later pass repeats it and ``c<passes>`` holds
+    the final centres whether or not the fit stopped early.  Defines
+    ``final_centers``, ``fit_passes`` (passes run and convergence per group)
+    and ``assigned`` (each row's final cluster and squared distance).
+    """
+    gsel = f"{group}, " if group else ""
+    f = features
+    fl = ", ".join(f)
+    out = [f"w AS MATERIALIZED (SELECT {gsel}{fl}, count(*) AS n, min({id_col}) AS min_id FROM {src} GROUP BY ALL)"]
+    if init is None:
+        part = f"PARTITION BY {group} " if group else ""
+        out.append(
+            f"c0 AS MATERIALIZED (SELECT * FROM (SELECT {gsel}(row_number() OVER ({part}ORDER BY "
+            f"md5('{seed}:' || min_id::VARCHAR), min_id) - 1)::INTEGER AS cluster_id, "
+            + ", ".join(f"{x}::BIGINT AS {x}" for x in f)
+            + f" FROM w) WHERE cluster_id < {k})")
+    else:
+        out.append(f"c0 AS MATERIALIZED ({init})")
+
+    def on(a: str, b: str, key_a: str = "cluster_id", key_b: str = "cluster_id") -> str:
+        cond = f"{a}.{key_a} = {b}.{key_b}"
+        return cond + (f" AND {a}.{group} = {b}.{group}" if group else "")
+
+    d2 = lambda a, b: " + ".join(f"({a}.{x} - {b}.{x}) * ({a}.{x} - {b}.{x})" for x in f)
+    gcols = lambda a: f"{a}.{group}, " if group else ""
+    wjoin = f"ON c.{group} = w.{group}" if group else "ON TRUE"
+    shifts = []
+    for i in range(1, passes + 1):
+        out.append(
+            f"a{i} AS (SELECT {gcols('w')}" + ", ".join(f"w.{x}" for x in f) + ", w.n, "
+            f"arg_min(c.cluster_id, {{'d': {d2('w', 'c')}, 'c': c.cluster_id}}) AS cid "
+            f"FROM w JOIN c{i - 1} c {wjoin} GROUP BY ALL)")
+        out.append(
+            f"s{i} AS (SELECT {gsel}cid, " + ", ".join(f"sum({x} * n) AS s_{x}" for x in f)
+            + f", sum(n) AS size FROM a{i} GROUP BY ALL)")
+        out.append(
+            f"c{i} AS MATERIALIZED (SELECT {gcols('c')}c.cluster_id, "
+            + ", ".join(f"CASE WHEN s.size > 0 THEN (s.s_{x} // s.size)::BIGINT ELSE c.{x} END AS {x}" for x in f)
+            + f", coalesce(s.size, 0)::BIGINT AS size FROM c{i - 1} c LEFT JOIN s{i} s ON {on('c', 's', 'cluster_id', 'cid')})")
+        shifts.append(
+            f"SELECT {gcols('a')}{i} AS pass, sum(sqrt({d2('a', 'b')})) AS shift "
+            f"FROM c{i} a JOIN c{i - 1} b ON {on('a', 'b')} GROUP BY ALL")
+    out.append("shifts AS (" + " UNION ALL ".join(shifts) + ")")
+    out.append(
+        f"fit_passes AS (SELECT {gsel}coalesce(min(pass) FILTER (WHERE shift <= 0.1), {passes}) AS passes, "
+        f"bool_or(shift <= 0.1) AS converged FROM shifts GROUP BY ALL)")
+    out.append(f"final_centers AS (SELECT * FROM c{passes})")
+    out.append(
+        f"assigned AS (SELECT {gcols('p')}p.{id_col}, arg_min(c.cluster_id, {{'d': {d2('p', 'c')}, 'c': c.cluster_id}}) AS cluster_id, "
+        f"min({d2('p', 'c')}) AS d2 FROM {src} p JOIN final_centers c "
+        + (f"ON c.{group} = p.{group}" if group else "ON TRUE") + f" GROUP BY ALL)")
+    return ",\n".join(out)
+
+
+_FIT = f"{C.MEMBER_BASE_SQL},\n" + kmeans_sql("points", "shopper_id", FEATURES, K)
+_LABELLED_FINAL = _FIT + """,
+named AS (SELECT cluster_id, 'CLUSTER_' || (cluster_id + 1)::VARCHAR AS label, age, annual_income_k, spending_score FROM final_centers),
+labelled_points AS (SELECT p.shopper_id, p.age, p.annual_income_k, p.spending_score, p.gender, a.cluster_id, a.d2, n.label
+  FROM points p JOIN assigned a USING (shopper_id) JOIN named n USING (cluster_id))"""
+
+DISTINCT_POINTS_SQL = C.MEMBER_BASE_SQL + """
+SELECT age, annual_income_k, spending_score, count(*) AS n_points, min(shopper_id) AS min_shopper_id
+FROM points GROUP BY ALL"""
+
+SAMPLE_CENTERS_SQL = C.MEMBER_BASE_SQL + """,
+firsts AS (SELECT min(shopper_id) AS shopper_id, age, annual_income_k, spending_score FROM points GROUP BY ALL)
+SELECT (row_number() OVER (ORDER BY md5('35:' || shopper_id::VARCHAR), shopper_id) - 1)::INTEGER AS cluster_id,
+       shopper_id, age, annual_income_k, spending_score
+FROM firsts ORDER BY md5('35:' || shopper_id::VARCHAR), shopper_id LIMIT 5"""
+
+_PROTO_ASSIGN = C.MEMBER_BASE_SQL + ",\n" + C.PROTOTYPES_SQL + """,
+dist AS (SELECT p.shopper_id, p.age, p.annual_income_k, p.spending_score, c.profile_id AS cluster_id,
+  (p.age - c.age) * (p.age - c.age) + (p.annual_income_k - c.annual_income_k) * (p.annual_income_k - c.annual_income_k)
+  + (p.spending_score - c.spending_score) * (p.spending_score - c.spending_score) AS d2
+  FROM points p CROSS JOIN protos c),
+assigned AS (SELECT shopper_id, age, annual_income_k, spending_score,
+  arg_min(cluster_id, {'d': d2, 'c': cluster_id}) AS cluster_id, min(d2) AS d2 FROM dist GROUP BY ALL),
+sums AS (SELECT cluster_id, sum(age)::BIGINT AS sum_age, sum(annual_income_k)::BIGINT AS sum_annual_income_k,
+  sum(spending_score)::BIGINT AS sum_spending_score, count(*) AS size FROM assigned GROUP BY cluster_id),
+updated AS (SELECT c.profile_id AS cluster_id,
+  CASE WHEN s.size > 0 THEN s.sum_age // s.size ELSE c.age END AS age,
+  CASE WHEN s.size > 0 THEN s.sum_annual_income_k // s.size ELSE c.annual_income_k END AS annual_income_k,
+  CASE WHEN s.size > 0 THEN s.sum_spending_score // s.size ELSE c.spending_score END AS spending_score,
+  coalesce(s.size, 0) AS size, c.age AS old_age, c.annual_income_k AS old_inc, c.spending_score AS old_score
+  FROM protos c LEFT JOIN sums s ON s.cluster_id = c.profile_id)"""
+
+CENTER_DISTANCES_SQL = _PROTO_ASSIGN + "\nSELECT shopper_id, cluster_id, sqrt(d2) AS distance FROM dist"
+ASSIGN_CLUSTERS_SQL = _PROTO_ASSIGN + "\nSELECT shopper_id, cluster_id, sqrt(d2) AS distance FROM assigned"
+CLUSTER_SUMS_SQL = _PROTO_ASSIGN + "\nSELECT * FROM sums"
+UPDATE_CENTERS_SQL = _PROTO_ASSIGN + "\nSELECT cluster_id, age, annual_income_k, spending_score, size FROM updated"
+CENTER_SHIFT_SQL = _PROTO_ASSIGN + """
+SELECT sum(sqrt((age - old_age) * (age - old_age) + (annual_income_k - old_inc) * (annual_income_k - old_inc)
+  + (spending_score - old_score) * (spending_score - old_score))) AS shift,
+  count(*) FILTER (WHERE age <> old_age OR annual_income_k <> old_inc OR spending_score <> old_score) AS n_moved,
+  sum(sqrt((age - old_age) * (age - old_age) + (annual_income_k - old_inc) * (annual_income_k - old_inc)
+  + (spending_score - old_score) * (spending_score - old_score))) <= 0.1 AS converged
+FROM updated"""
+
+KMEANS_FIT_SQL = _FIT + "\nSELECT shopper_id, cluster_id, sqrt(d2) AS distance FROM assigned"
+KMEANS_RESTART_SQL = KMEANS_FIT_SQL
+CLUSTER_SIZES_SQL = _FIT + "\nSELECT cluster_id, count(*) AS size FROM assigned GROUP BY cluster_id"
+LABEL_CLUSTERS_SQL = _LABELLED_FINAL + "\nSELECT cluster_id, label, age, annual_income_k, spending_score FROM named"
+CLUSTER_REPORT_SQL = _LABELLED_FINAL + """
+SELECT n.label, n.cluster_id, n.age, n.annual_income_k, n.spending_score, s.size
+FROM named n JOIN (SELECT cluster_id, count(*) AS size FROM assigned GROUP BY cluster_id) s USING (cluster_id)
+ORDER BY n.label"""
+LABEL_POINTS_SQL = _LABELLED_FINAL + "\nSELECT shopper_id, age, annual_income_k, spending_score, label FROM labelled_points"
+WITHIN_CLUSTER_COST_SQL = _FIT + """
+SELECT cluster_id, count(*) AS size, sum(d2)::BIGINT AS cost FROM assigned GROUP BY ROLLUP (cluster_id)"""
+CLUSTER_FEATURE_STATS_SQL = _LABELLED_FINAL + """
+SELECT label, feature, count(*) AS n, min(v) AS min_value, max(v) AS max_value, avg(v) AS mean,
+  CASE WHEN count(*) > 1 THEN stddev_samp(v) END AS stddev
+FROM (SELECT label, 'age' AS feature, age AS v FROM labelled_points
+      UNION ALL SELECT label, 'annual_income_k', annual_income_k FROM labelled_points
+      UNION ALL SELECT label, 'spending_score', spending_score FROM labelled_points)
+GROUP BY label, feature"""
+CLUSTER_GENDER_MIX_SQL = _LABELLED_FINAL + """,
+g AS (SELECT label, CASE WHEN gender IS NULL THEN NULL
+  WHEN lower(trim(gender)) IN ('female', 'f') THEN 'Female'
+  WHEN lower(trim(gender)) IN ('male', 'm') THEN 'Male' ELSE 'Other' END AS gender FROM labelled_points)
+SELECT label, gender, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY label) AS share
+FROM g GROUP BY label, gender"""
+SEGMENT_OUTLIERS_SQL = _FIT + """,
+ranked AS (SELECT shopper_id, cluster_id, d2, row_number() OVER (PARTITION BY cluster_id ORDER BY d2) AS pos,
+  count(*) OVER (PARTITION BY cluster_id) AS n FROM assigned),
+thr AS (SELECT cluster_id, d2 AS t2 FROM ranked WHERE pos = (99 * n + 99) // 100)
+SELECT a.shopper_id, a.cluster_id, sqrt(a.d2) AS distance, sqrt(t.t2) AS threshold
+FROM assigned a JOIN thr t USING (cluster_id) WHERE a.d2 > t.t2"""
+
+_PROFILE_INIT = """SELECT profile_id AS cluster_id, age::BIGINT AS age, annual_income_k::BIGINT AS annual_income_k,
+  spending_score::BIGINT AS spending_score FROM segment_profiles WHERE active"""
+_PROFILE_FIT = f"{C.MEMBER_BASE_SQL},\n" + kmeans_sql("points", "shopper_id", FEATURES, init=_PROFILE_INIT)
+KMEANS_FROM_PROFILES_SQL = _PROFILE_FIT + """
+SELECT a.shopper_id, a.cluster_id AS profile_id, sp.segment_name
+FROM assigned a JOIN segment_profiles sp ON sp.profile_id = a.cluster_id"""
+PROFILE_SEGMENT_REPORT_SQL = _PROFILE_FIT + """
+SELECT c.cluster_id AS profile_id, sp.segment_name, c.age, c.annual_income_k, c.spending_score, c.size,
+  c.size / (SELECT count(*) FROM points) AS share
+FROM final_centers c JOIN segment_profiles sp ON sp.profile_id = c.cluster_id ORDER BY sp.segment_name"""
+MALL_SEGMENT_SHARE_SQL = _PROFILE_FIT + """
+SELECT p.mall_code, sp.segment_name, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY p.mall_code) AS share
+FROM assigned a JOIN points p USING (shopper_id) JOIN segment_profiles sp ON sp.profile_id = a.cluster_id
+GROUP BY p.mall_code, sp.segment_name"""
