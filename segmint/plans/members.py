@@ -18,10 +18,15 @@ from segmint.sources.tables import FEATURES, SHOPPER_COLUMNS, read_table
 AS_OF = "2026-01-01 00:00:00"
 
 
-def _changes(spark: SparkSession, folder: str) -> DataFrame:
+def _raw_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "profile_changes")
 
 
+def _changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed with each change_id once, as first delivered."""
+    return CH.first_deliveries(_raw_changes(spark, folder))
+
+
 def dedupe_shoppers(spark: SparkSession, folder: str) -> DataFrame:
     return C.current(spark, folder)
 
@@ -38,7 +43,7 @@ def apply_profile_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Merged member table, written as a new table version with the applied watermark."""
     path = work_dir(spark, "apply_profile_changes")
     applied(spark, folder).write.mode("overwrite").parquet(f"{path}/members")
-    _changes(spark, folder).agg(F.max("ingest_time").alias("applied_through")) \
+    _raw_changes(spark, folder).agg(F.max("ingest_time").alias("applied_through")) \
         .write.mode("overwrite").parquet(f"{path}/progress")
     return spark.read.parquet(f"{path}/members")
 
@@ -100,7 +105,7 @@ def segment_history(spark: SparkSession, folder: str) -> DataFrame:
     """
     protos = C.prototypes(spark, folder)
     cur = C.current(spark, folder)
-    chg = _changes(spark, folder).dropDuplicates(["change_id"])
+    chg = _changes(spark, folder)
     base_t = cur.select("shopper_id", F.col("updated_at").alias("_base_t"))
     chg_j = salted_join(chg, base_t, ["shopper_id"], F.xxhash64("change_id"), 16, "left")
     later = chg_j.where(F.col("_base_t").isNull() | (F.col("event_time") > F.col("_base_t")))
@@ -138,7 +143,7 @@ def approx_cluster_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def segment_drift_monthly(spark: SparkSession, folder: str) -> DataFrame:
     protos = C.prototypes(spark, folder)
     chg = _changes(spark, folder).where((F.col("op") == "upsert") & valid_features()) \
-        .select("change_id", "event_time", *FEATURES).dropDuplicates(["change_id"])
+        .select("change_id", "event_time", *FEATURES)
     seg = _segment_of(chg, protos)
     counts = seg.groupBy(F.trunc(F.to_date("event_time"), "month").alias("month"), "segment_name") \
         .agg(F.count(F.lit(1)).alias("n"))
@@ -181,12 +186,14 @@ APPLY_PROFILE_CHANGES_SQL = f"WITH {C.CURRENT_MEMBERS_SQL},\n{_CHANGES_SQL},\n"
 SHOPPER_STATE_AS_OF_SQL = f"""WITH base AS (
   SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY shopper_id ORDER BY updated_at DESC) AS _rn
   FROM shoppers WHERE updated_at <= TIMESTAMPTZ '{AS_OF}+00') WHERE _rn = 1),
-chg AS (SELECT * FROM profile_changes WHERE event_time <= TIMESTAMPTZ '{AS_OF}+00'),
+{_CHANGES_SQL},
+chg AS (SELECT * FROM dchg WHERE event_time <= TIMESTAMPTZ '{AS_OF}+00'),
 """ + _APPLY_SQL.format(changes="chg", base="base", out="applied") + "\nSELECT * FROM applied"
 
-REQUESTS_ENRICHED_AS_OF_SQL = """WITH req AS (SELECT DISTINCT request_id, shopper_id, requested_at FROM scoring_requests WHERE shopper_id IS NOT NULL),
+REQUESTS_ENRICHED_AS_OF_SQL = f"""WITH {_CHANGES_SQL},
+req AS (SELECT DISTINCT request_id, shopper_id, requested_at FROM scoring_requests WHERE shopper_id IS NOT NULL),
 b AS (SELECT r.request_id, arg_max(s, s.updated_at) AS s FROM req r JOIN shoppers s ON s.shopper_id = r.shopper_id AND s.updated_at <= r.requested_at GROUP BY r.request_id),
-c AS (SELECT r.request_id, arg_max(p, (p.event_time, p.change_id)) AS c FROM req r JOIN profile_changes p ON p.shopper_id = r.shopper_id AND p.event_time <= r.requested_at GROUP BY r.request_id),
+c AS (SELECT r.request_id, arg_max(p, (p.event_time, p.change_id)) AS c FROM req r JOIN dchg p ON p.shopper_id = r.shopper_id AND p.event_time <= r.requested_at GROUP BY r.request_id),
 j AS (SELECT r.request_id, r.shopper_id, b.s, c.c,
   c.c IS NOT NULL AND (b.s IS NULL OR c.c.event_time > b.s.updated_at) AS applies FROM req r LEFT JOIN b USING (request_id) LEFT JOIN c USING (request_id))
 SELECT request_id, shopper_id,
