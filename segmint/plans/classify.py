@@ -201,3 +201,104 @@ def lookalike_audience(spark: SparkSession, folder: str, size: int = 1000,
     rows = top.collect()
     data = [(i + 1, r["shopper_id"], r["distance"], r["nearest_seed"]) for i, r in enumerate(rows)]
     return spark.createDataFrame(data, "rank int, shopper_id bigint, distance double, nearest_seed bigint")
+
+
+_PAIRS_SQL = C.LABELLED_BASE_SQL + """,
+pairs AS (SELECT q.shopper_id AS query_id, t.shopper_id AS train_id, t.label AS train_label,
+  (q.age - t.age) * (q.age - t.age) + (q.annual_income_k - t.annual_income_k) * (q.annual_income_k - t.annual_income_k)
+  + (q.spending_score - t.spending_score) * (q.spending_score - t.spending_score) AS d2
+  FROM query q CROSS JOIN train t),
+nb AS (SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY d2, train_id)::INTEGER AS rank,
+  train_id, sqrt(d2) AS distance, train_label AS label FROM pairs QUALIFY rank <= 3),
+votes AS (SELECT query_id, label, count(*) AS votes FROM nb GROUP BY query_id, label),
+maj AS (SELECT query_id, arg_max(label, (votes, label)) AS predicted FROM votes GROUP BY query_id),
+mx AS (SELECT query_id, max(label) AS predicted FROM nb GROUP BY query_id),
+pred AS (SELECT q.shopper_id AS query_id, q.label AS actual, m.predicted, q.age, q.annual_income_k, q.spending_score
+  FROM query q JOIN maj m ON m.query_id = q.shopper_id),
+matched AS (SELECT query_id AS shopper_id, actual, predicted, actual = predicted AS correct FROM pred),
+per_class AS (SELECT label, sum(a)::BIGINT AS n_actual, sum(p)::BIGINT AS n_predicted, sum(c)::BIGINT AS n_correct FROM (
+  SELECT actual AS label, 1 AS a, 0 AS p, correct::INT AS c FROM matched
+  UNION ALL SELECT predicted, 0, 1, 0 FROM matched) GROUP BY label)"""
+
+LABELLED_SHOPPERS_SQL = C.LABELLED_BASE_SQL + "\nSELECT shopper_id, age, annual_income_k, spending_score, label FROM labelled"
+TRAIN_QUERY_SPLIT_SQL = C.LABELLED_BASE_SQL + "\nSELECT shopper_id, label, split FROM split"
+CANDIDATE_PAIRS_SQL = _PAIRS_SQL + "\nSELECT query_id, train_id, sqrt(d2) AS distance, train_label FROM pairs"
+KNN_NEIGHBORS_SQL = _PAIRS_SQL + "\nSELECT * FROM nb"
+KNN_VOTES_SQL = _PAIRS_SQL + "\nSELECT * FROM votes"
+KNN_PREDICT_MAJORITY_SQL = _PAIRS_SQL + "\nSELECT query_id, actual, predicted FROM pred"
+KNN_PREDICT_MAX_LABEL_SQL = _PAIRS_SQL + """
+SELECT q.shopper_id AS query_id, q.label AS actual, m.predicted FROM query q JOIN mx m ON m.query_id = q.shopper_id"""
+DATASET_COUNTS_SQL = _PAIRS_SQL + """
+SELECT (SELECT count(*) FROM train) AS n_training, (SELECT count(*) FROM query) AS n_query,
+  (SELECT count(*) FROM train) * (SELECT count(*) FROM query) AS n_pairs, (SELECT count(*) FROM pred) AS n_predicted"""
+CLASS_COUNTS_SQL = _PAIRS_SQL + "\nSELECT label, n_actual, n_predicted FROM per_class"
+MATCH_PREDICTIONS_BY_ID_SQL = _PAIRS_SQL + "\nSELECT * FROM matched"
+MATCH_PREDICTIONS_BY_FEATURES_SQL = _PAIRS_SQL + """
+SELECT a.age, a.annual_income_k, a.spending_score, a.actual, p.predicted, a.actual = p.predicted AS correct
+FROM pred a JOIN pred p ON a.age = p.age AND a.annual_income_k = p.annual_income_k AND a.spending_score = p.spending_score"""
+CLASS_PRECISION_SQL = _PAIRS_SQL + """
+SELECT label, n_predicted, n_correct, CASE WHEN n_predicted > 0 THEN n_correct / n_predicted END AS precision
+FROM per_class ORDER BY label"""
+CLASS_RECALL_SQL = _PAIRS_SQL + """
+SELECT label, n_actual, n_correct, CASE WHEN n_actual > 0 THEN n_correct / n_actual END AS recall
+FROM per_class ORDER BY label"""
+ACCURACY_SQL = _PAIRS_SQL + """
+SELECT count(*) AS n_matched, count(*) FILTER (WHERE correct) AS n_correct,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE correct) / count(*) END AS accuracy FROM matched"""
+CONFUSION_MATRIX_SQL = _PAIRS_SQL + "\nSELECT actual, predicted, count(*) AS n FROM matched GROUP BY ALL"
+CLASS_F1_SQL = _PAIRS_SQL + """,
+pr AS (SELECT label, CASE WHEN n_predicted > 0 THEN n_correct / n_predicted END AS precision,
+  CASE WHEN n_actual > 0 THEN n_correct / n_actual END AS recall FROM per_class),
+f AS (SELECT label, precision, recall, CASE WHEN precision IS NULL THEN NULL WHEN precision + recall = 0 THEN 0.0
+  ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM pr)
+SELECT * FROM f UNION ALL SELECT NULL, avg(precision), avg(recall), avg(f1) FROM f"""
+
+_CV_SQL = C.MEMBER_BASE_SQL + ",\n" + C.LABELLED_SQL + """,
+fl AS (SELECT *, (('0x' || substr(md5('20:' || shopper_id::VARCHAR), 1, 8))::BIGINT % 5)::INTEGER AS fold FROM labelled),
+pairs AS (SELECT q.fold, q.shopper_id AS query_id, q.label AS actual, t.shopper_id AS train_id, t.label,
+  (q.age - t.age) * (q.age - t.age) + (q.annual_income_k - t.annual_income_k) * (q.annual_income_k - t.annual_income_k)
+  + (q.spending_score - t.spending_score) * (q.spending_score - t.spending_score) AS d2
+  FROM fl q JOIN fl t ON t.fold <> q.fold),
+nb AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY d2, train_id) <= 3),
+v AS (SELECT fold, query_id, actual, label, count(*) AS votes FROM nb GROUP BY ALL),
+p AS (SELECT fold, query_id, actual, arg_max(label, (votes, label)) AS predicted FROM v GROUP BY ALL)"""
+KNN_CROSS_VALIDATION_SQL = _CV_SQL + """
+SELECT fold, count(*) AS n_query, count(*) FILTER (WHERE predicted = actual) AS n_correct,
+  count(*) FILTER (WHERE predicted = actual) / count(*) AS accuracy FROM p GROUP BY fold"""
+
+KNN_K_SWEEP_SQL = C.LABELLED_BASE_SQL + """,
+pairs AS (SELECT q.shopper_id AS query_id, q.label AS actual, t.shopper_id AS train_id, t.label,
+  (q.age - t.age) * (q.age - t.age) + (q.annual_income_k - t.annual_income_k) * (q.annual_income_k - t.annual_income_k)
+  + (q.spending_score - t.spending_score) * (q.spending_score - t.spending_score) AS d2
+  FROM query q CROSS JOIN train t),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY d2, train_id) AS rk FROM pairs),
+ks AS (SELECT unnest([1, 3, 5, 7, 9, 11, 15]) AS k),
+v AS (SELECT k, query_id, actual, label, count(*) AS votes FROM ranked JOIN ks ON rk <= k GROUP BY ALL),
+p AS (SELECT k, query_id, actual, arg_max(label, (votes, label)) AS predicted FROM v GROUP BY ALL),
+nq AS (SELECT count(*) AS n_query FROM query)
+SELECT ks.k::INTEGER AS k, nq.n_query, count(p.query_id) FILTER (WHERE p.predicted = p.actual) AS n_correct,
+  CASE WHEN nq.n_query > 0 THEN count(p.query_id) FILTER (WHERE p.predicted = p.actual) / nq.n_query END AS accuracy
+FROM ks CROSS JOIN nq LEFT JOIN p ON p.k = ks.k GROUP BY ks.k, nq.n_query"""
+
+KNN_SCORE_REQUESTS_SQL = C.MEMBER_BASE_SQL + ",\n" + C.LABELLED_SQL + """,
+req AS (SELECT DISTINCT request_id, age, annual_income_k, spending_score FROM scoring_requests
+  WHERE age BETWEEN 1 AND 120 AND annual_income_k BETWEEN 1 AND 1000 AND spending_score BETWEEN 1 AND 100),
+pairs AS (SELECT r.request_id, t.shopper_id AS train_id, t.label,
+  (r.age - t.age) * (r.age - t.age) + (r.annual_income_k - t.annual_income_k) * (r.annual_income_k - t.annual_income_k)
+  + (r.spending_score - t.spending_score) * (r.spending_score - t.spending_score) AS d2
+  FROM req r CROSS JOIN labelled t),
+nb AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY d2, train_id) AS rk FROM pairs QUALIFY rk <= 3),
+v AS (SELECT request_id, label, count(*) AS votes FROM nb GROUP BY ALL)
+SELECT v.request_id, arg_max(label, (votes, label)) AS predicted,
+  (SELECT sqrt(d2) FROM nb WHERE nb.request_id = v.request_id AND rk = 1) AS nearest_distance
+FROM v GROUP BY v.request_id"""
+
+LOOKALIKE_AUDIENCE_SQL = C.MEMBER_BASE_SQL + ",\n" + C.LABELLED_SQL + """,
+seeds AS (SELECT * FROM labelled WHERE label = 'Premium Trendsetters'),
+cands AS (SELECT * FROM points WHERE shopper_id NOT IN (SELECT shopper_id FROM labelled)),
+d AS (SELECT c.shopper_id, s.shopper_id AS seed_id,
+  (c.age - s.age) * (c.age - s.age) + (c.annual_income_k - s.annual_income_k) * (c.annual_income_k - s.annual_income_k)
+  + (c.spending_score - s.spending_score) * (c.spending_score - s.spending_score) AS d2 FROM cands c CROSS JOIN seeds s),
+best AS (SELECT shopper_id, min(d2) AS d2, arg_min(seed_id, (d2, seed_id)) AS nearest_seed FROM d GROUP BY shopper_id)
+SELECT row_number() OVER (ORDER BY d2, shopper_id)::INTEGER AS rank, shopper_id, sqrt(d2) AS distance, nearest_seed
+FROM best ORDER BY d2, shopper_id LIMIT 1000"""
