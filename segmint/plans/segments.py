@@ -403,3 +403,77 @@ MALL_SEGMENT_SHARE_SQL = _PROFILE_FIT + """
 SELECT p.mall_code, sp.segment_name, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY p.mall_code) AS share
 FROM assigned a JOIN points p USING (shopper_id) JOIN segment_profiles sp ON sp.profile_id = a.cluster_id
 GROUP BY p.mall_code, sp.segment_name"""
+
+
+def silhouette_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    from segmint.operators.pairwise import silhouette
+    _, _, assigned, _ = _final(spark, folder)
+    return silhouette(assigned, FEATURES).select("cluster_id", "size", "silhouette")
+
+
+def approx_silhouette(spark: SparkSession, folder: str, per_cluster: int = 2000) -> DataFrame:
+    """Silhouette estimated against a seeded hash sample of each cluster.
+
+    Every point is scored, but its mean distances are taken over a sample of
+    about ``per_cluster`` points of each cluster rather than all of them, so
+    the work grows linearly with the points.
+    """
+    from segmint.functions.hashing import hash_unit
+    from segmint.operators.pairwise import silhouette
+    _, _, assigned, _ = _final(spark, folder)
+    sizes = {r["cluster_id"]: r["n"] for r in assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rate = F.create_map(*[x for c, n in sizes.items() for x in (F.lit(c), F.lit(min(1.0, per_cluster / n)))])
+    ref = assigned.where(hash_unit(7, "shopper_id") < F.element_at(rate, F.col("cluster_id")) * F.lit(2 ** 32))
+    return silhouette(assigned, FEATURES, reference=ref).select("cluster_id", "size", "silhouette")
+
+
+SILHOUETTE_BY_CLUSTER_SQL = _FIT + """,
+lp AS (SELECT p.shopper_id, p.age, p.annual_income_k, p.spending_score, a.cluster_id FROM points p JOIN assigned a USING (shopper_id)),
+wp AS (SELECT cluster_id, age, annual_income_k, spending_score, count(*) AS n FROM lp GROUP BY ALL),
+sz AS (SELECT cluster_id, sum(n) AS n_c FROM wp GROUP BY cluster_id),
+ds AS (SELECT p.cluster_id, p.age, p.annual_income_k, p.spending_score, p.n AS w, q.cluster_id AS to_c,
+  sum(q.n * sqrt((p.age - q.age) * (p.age - q.age) + (p.annual_income_k - q.annual_income_k) * (p.annual_income_k - q.annual_income_k)
+    + (p.spending_score - q.spending_score) * (p.spending_score - q.spending_score))) AS s
+  FROM wp p CROSS JOIN wp q GROUP BY ALL),
+ab AS (SELECT d.cluster_id, d.age, d.annual_income_k, d.spending_score, d.w,
+  max(CASE WHEN d.to_c = d.cluster_id THEN CASE WHEN z.n_c > 1 THEN d.s / (z.n_c - 1) END END) AS a,
+  min(CASE WHEN d.to_c <> d.cluster_id THEN d.s / z.n_c END) AS b,
+  max(CASE WHEN d.to_c = d.cluster_id THEN z.n_c END) AS n_own
+  FROM ds d JOIN sz z ON z.cluster_id = d.to_c GROUP BY ALL),
+sv AS (SELECT *, CASE WHEN n_own <= 1 OR a IS NULL OR b IS NULL THEN 0.0 WHEN a = 0 AND b = 0 THEN 0.0
+  ELSE (b - a) / greatest(a, b) END AS s FROM ab)
+SELECT cluster_id, sum(w)::BIGINT AS size, sum(s * w) / sum(w) AS silhouette FROM sv GROUP BY ROLLUP (cluster_id)"""
+
+
+def _clusters_with_labels(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, assigned, _ = _final(spark, folder)
+    lab = C.labelled(spark, folder).select("shopper_id", "label")
+    return assigned.select("shopper_id", "cluster_id").join(lab, "shopper_id", "inner")
+
+
+def cluster_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    j = _clusters_with_labels(spark, folder)
+    counts = j.groupBy("cluster_id", "label").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("cluster_id").agg(
+        F.sum("n").alias("n_labelled"), F.max(F.struct("n", "label")).alias("_top"),
+    ).select("cluster_id", "n_labelled", F.col("_top.label").alias("top_label"), F.col("_top.n").alias("n_top"),
+             (F.col("_top.n") / F.col("n_labelled")).alias("purity"))
+
+
+def adjusted_rand_index(spark: SparkSession, folder: str) -> DataFrame:
+    from segmint.operators.metrics import adjusted_rand_index as ari
+    return ari(_clusters_with_labels(spark, folder), "cluster_id", "label")
+
+
+_CL_SQL = _FIT + ",\n" + C.LABELLED_SQL + """,
+cl AS (SELECT a.cluster_id, l.label FROM assigned a JOIN labelled l USING (shopper_id)),
+nij AS (SELECT cluster_id, label, count(*) AS n FROM cl GROUP BY ALL)"""
+CLUSTER_LABEL_AGREEMENT_SQL = _CL_SQL + """
+SELECT cluster_id, sum(n) AS n_labelled, arg_max(label, (n, label)) AS top_label, max(n) AS n_top, max(n) / sum(n) AS purity
+FROM nij GROUP BY cluster_id"""
+ADJUSTED_RAND_INDEX_SQL = _CL_SQL + """,
+s AS (SELECT sum(n * (n - 1) / 2) AS S, sum(n) AS n FROM nij),
+a AS (SELECT sum(x * (x - 1) / 2) AS A FROM (SELECT sum(n) AS x FROM nij GROUP BY cluster_id)),
+b AS (SELECT sum(x * (x - 1) / 2) AS B FROM (SELECT sum(n) AS x FROM nij GROUP BY label)),
+e AS (SELECT S, n, A, B, CASE WHEN n * (n - 1) / 2 <> 0 THEN A * B / (n * (n - 1) / 2) END AS E FROM s, a, b)
+SELECT coalesce(n, 0)::BIGINT AS n, CASE WHEN (A + B) / 2 - E <> 0 THEN (S - E) / ((A + B) / 2 - E) END AS ari FROM e"""
