@@ -286,3 +286,90 @@ def within_cluster_cost(assigned: DataFrame) -> DataFrame:
     return assigned.rollup("cluster_id").agg(
         F.count(F.lit(1)).alias("size"), F.sum("d2").cast("bigint").alias("cost")
     ).select("cluster_id", "size", "cost")
+
+
+def _dense_nearest(mat, centers):
+    import numpy as np
+    c = np.asarray(centers, dtype=np.float64)
+    d2 = (mat * mat).sum(axis=1)[:, None] - 2.0 * mat @ c.T + (c * c).sum(axis=1)[None, :]
+    exact = ((mat[:, None, :] - c[None, :, :]) ** 2).sum(axis=2) if mat.shape[0] * c.shape[0] <= 4_000_000 else d2
+    idx = np.argmin(exact, axis=1)
+    return idx, np.maximum(exact[np.arange(mat.shape[0]), idx], 0.0)
+
+
+def fit_dense(points: DataFrame, vec: str, init: Sequence[Center], tol: float = 1e-6,
+              max_iter: int = 100) -> KMeansResult:
+    """Exact-mean k-means over an ``array<float|double>`` column.
+
+    Each pass is one ``mapInPandas`` over the cached vectors: a task turns
+    its Arrow batch into a matrix, assigns rows to the nearest centre with
+    NumPy (ties to the lower cluster_id) and emits only K partial sums;
+    Spark adds the partials per cluster.  Only K centres reach the driver.
+    """
+    import numpy as np
+    import pandas as pd
+
+    data = points.select(vec).persist(StorageLevel.MEMORY_AND_DISK)
+    dim = len(init[0][1])
+    centers = [(int(c), tuple(float(x) for x in v)) for c, v in init]
+    history: list[PassRecord] = []
+    passes, converged, sizes = 0, False, {}
+    schema = "cluster_id int, n bigint, s array<double>"
+    try:
+        while passes < max_iter:
+            cur = [list(v) for _, v in centers]
+            ids = [c for c, _ in centers]
+
+            def partial(batches, cur=cur, ids=ids):
+                for pdf in batches:
+                    if pdf.empty:
+                        continue
+                    mat = np.stack(pdf[vec].to_numpy()).astype(np.float64)
+                    idx, _ = _dense_nearest(mat, cur)
+                    rows = []
+                    for j in np.unique(idx):
+                        sel = idx == j
+                        rows.append((ids[j], int(sel.sum()), mat[sel].sum(axis=0).tolist()))
+                    yield pd.DataFrame(rows, columns=["cluster_id", "n", "s"])
+
+            parts = data.mapInPandas(partial, schema)
+            agg = parts.groupBy("cluster_id").agg(
+                F.sum("n").alias("n"),
+                F.array(*[F.sum(F.col("s")[i]) for i in range(dim)]).alias("s")).collect()
+            sums = {int(r["cluster_id"]): (list(r["s"]), int(r["n"])) for r in agg}
+            new = update_from_sums(centers, sums, "exact")
+            shift, moved = center_shift(centers, new)
+            passes += 1
+            sizes = {cid: sums.get(cid, (None, 0))[1] for cid, _ in new}
+            history.append(PassRecord(passes, shift, moved, new, sizes))
+            centers = new
+            if shift <= tol:
+                converged = True
+                break
+    finally:
+        data.unpersist()
+    return KMeansResult([vec], centers, sizes, passes, converged, history, exact_integers=False)
+
+
+def assign_dense(points: DataFrame, vec: str, centers: Sequence[Center], keep: Sequence[str]) -> DataFrame:
+    """Nearest centre and distance of every vector row (``mapInPandas``)."""
+    import numpy as np
+    import pandas as pd
+
+    cur = [list(v) for _, v in centers]
+    ids = np.array([c for c, _ in centers])
+    keep = list(keep)
+    fields = ", ".join(f"`{k}` {points.schema[k].dataType.simpleString()}" for k in keep)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            mat = np.stack(pdf[vec].to_numpy()).astype(np.float64)
+            idx, d2 = _dense_nearest(mat, cur)
+            out = pdf[keep].copy()
+            out["cluster_id"] = ids[idx].astype("int32")
+            out["distance"] = np.sqrt(d2)
+            yield out
+
+    return points.select(*keep, vec).mapInPandas(run, f"{fields}, cluster_id int, distance double")
