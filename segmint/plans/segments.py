@@ -477,3 +477,18 @@ a AS (SELECT sum(x * (x - 1) / 2) AS A FROM (SELECT sum(n) AS x FROM nij GROUP B
 b AS (SELECT sum(x * (x - 1) / 2) AS B FROM (SELECT sum(n) AS x FROM nij GROUP BY label)),
 e AS (SELECT S, n, A, B, CASE WHEN n * (n - 1) / 2 <> 0 THEN A * B / (n * (n - 1) / 2) END AS E FROM s, a, b)
 SELECT coalesce(n, 0)::BIGINT AS n, CASE WHEN (A + B) / 2 - E <> 0 THEN (S - E) / ((A + B) / 2 - E) END AS ari FROM e"""
+
+
+def kmeans_per_mall(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means per mall, all malls fitted together by the grouped engine."""
+    from segmint.operators import grouped_kmeans as G
+    pts = C.points(spark, folder, extra=["mall_code"])
+    init = G.grouped_initial_centers(pts, "mall_code", FEATURES, K, "shopper_id", SEED)
+    centers, _ = G.fit_grouped(pts, init, "mall_code", FEATURES, TOL, MAX_ITER)
+    return G.assign_grouped(pts, centers, "mall_code", FEATURES, ["mall_code", "shopper_id"]) \
+        .select("mall_code", "shopper_id", "cluster_id", "distance")
+
+
+KMEANS_PER_MALL_SQL = f"{C.MEMBER_BASE_SQL},\n" + kmeans_sql("points", "shopper_id", FEATURES, K, group="mall_code") + """,
+ok AS (SELECT mall_code FROM c0 GROUP BY mall_code HAVING count(*) = 5)
+SELECT a.mall_code, a.shopper_id, a.cluster_id, sqrt(a.d2) AS distance FROM assigned a JOIN ok USING (mall_code)"""

@@ -1,52 +1,23 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same tables."""
+"""Shared fixtures: one local Spark session for the whole run."""
 
 from __future__ import annotations
 
-import glob
 import os
 import sys
-import tempfile
 
 import pytest
 
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
+HERE = os.path.dirname(os.path.abspath(__file__))
+ROOT = os.path.dirname(HERE)
+for p in (ROOT, HERE):
+    if p not in sys.path:
+        sys.path.insert(0, p)
 
-
-def data_dir(scale: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
+from support import data_dir, duck, make_spark  # noqa: E402,F401
 
 
 @pytest.fixture(scope="session")
 def spark():
-    from pyspark.sql import SparkSession
-
-    ckpt = tempfile.mkdtemp(prefix="segmint-test-ckpt-")
-    session = (
-        SparkSession.builder.master("local[8]")
-        .appName("segmint-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", ckpt)
-        .config("spark.driver.memory", "8g")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(ckpt)
+    session = make_spark()
     yield session
     session.stop()
-
-
-def duck(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

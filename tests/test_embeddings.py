@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from conftest import data_dir
+from support import data_dir
 from segmint.plans import embeddings as EM
 
 
