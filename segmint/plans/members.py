@@ -236,3 +236,14 @@ marked AS (SELECT *, lag(live) OVER w AS plive, lag(seg) OVER w AS pseg, row_num
 starts AS (SELECT * FROM marked WHERE pos = 1 OR plive IS DISTINCT FROM live OR pseg IS DISTINCT FROM seg),
 iv AS (SELECT *, lead(t) OVER (PARTITION BY shopper_id ORDER BY t, cid NULLS FIRST) AS valid_to FROM starts)
 SELECT shopper_id, seg AS segment_name, t AS valid_from, valid_to FROM iv WHERE live"""
+
+SCORE_WITH_SAVED_CENTERS_SQL = S._PROFILE_FIT + f""",
+{_CHANGES_SQL},
+""" + _APPLY_SQL.format(changes="dchg", base="current", out="applied") + """,
+v AS (SELECT * FROM applied WHERE age BETWEEN 1 AND 120 AND annual_income_k BETWEEN 1 AND 1000 AND spending_score BETWEEN 1 AND 100),
+d AS (SELECT v.shopper_id, c.cluster_id,
+  (v.age - c.age) * (v.age - c.age) + (v.annual_income_k - c.annual_income_k) * (v.annual_income_k - c.annual_income_k)
+  + (v.spending_score - c.spending_score) * (v.spending_score - c.spending_score) AS d2 FROM v CROSS JOIN final_centers c),
+b AS (SELECT shopper_id, arg_min(cluster_id, (d2, cluster_id)) AS profile_id, min(d2) AS d2 FROM d GROUP BY shopper_id)
+SELECT b.shopper_id, b.profile_id, sp.segment_name, sqrt(b.d2) AS distance
+FROM b JOIN segment_profiles sp ON sp.profile_id = b.profile_id"""

@@ -50,3 +50,18 @@ def rfm_segment_report(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "rfm_segment_report")
     result.passes_df(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/passes")
     return result.centers_df(spark).select("cluster_id", *RFM_FEATURES, "size")
+
+
+def _rfm_sql() -> str:
+    from segmint.plans.segments import kmeans_sql
+    return """WITH pts AS (
+  SELECT c_custkey AS id,
+    (date_diff('day', max(o_orderdate)::DATE, DATE '2001-08-01') // 30)::BIGINT AS recency,
+    ((round(c_acctbal * 100)::BIGINT + 100000) // 10000)::BIGINT AS balance,
+    (sum(round(o_totalprice * 100)::BIGINT) // 5000000)::BIGINT AS spend
+  FROM customer JOIN orders ON o_custkey = c_custkey GROUP BY c_custkey, c_acctbal),
+""" + kmeans_sql("pts", "id", RFM_FEATURES, 5) + """
+SELECT cluster_id, recency, balance, spend, size FROM final_centers"""
+
+
+RFM_SEGMENT_REPORT_SQL = _rfm_sql()

@@ -492,3 +492,19 @@ def kmeans_per_mall(spark: SparkSession, folder: str) -> DataFrame:
 KMEANS_PER_MALL_SQL = f"{C.MEMBER_BASE_SQL},\n" + kmeans_sql("points", "shopper_id", FEATURES, K, group="mall_code") + """,
 ok AS (SELECT mall_code FROM c0 GROUP BY mall_code HAVING count(*) = 5)
 SELECT a.mall_code, a.shopper_id, a.cluster_id, sqrt(a.d2) AS distance FROM assigned a JOIN ok USING (mall_code)"""
+
+
+def _k_sweep_sql() -> str:
+    init = """SELECT k, cluster_id, age, annual_income_k, spending_score FROM (
+  SELECT (row_number() OVER (ORDER BY md5('35:' || min_id::VARCHAR), min_id) - 1)::INTEGER AS cluster_id,
+    age::BIGINT AS age, annual_income_k::BIGINT AS annual_income_k, spending_score::BIGINT AS spending_score
+  FROM (SELECT age, annual_income_k, spending_score, min(shopper_id) AS min_id FROM points GROUP BY ALL)) o
+  JOIN (SELECT unnest(range(2, 11)) AS k) ks ON o.cluster_id < ks.k"""
+    return f"{C.MEMBER_BASE_SQL},\n" + """kpoints AS (SELECT ks.k, p.* FROM points p CROSS JOIN (SELECT unnest(range(2, 11)) AS k) ks),
+""" + kmeans_sql("kpoints", "shopper_id", FEATURES, init=init, group="k") + """
+SELECT f.k::INTEGER AS k, sum(a.d2)::BIGINT AS cost, f.passes::INTEGER AS passes, f.converged,
+  (SELECT count(*) FROM final_centers c WHERE c.k = f.k AND c.size > 0)::INTEGER AS n_nonempty
+FROM fit_passes f JOIN assigned a USING (k) GROUP BY f.k, f.passes, f.converged"""
+
+
+KMEANS_K_SWEEP_SQL = _k_sweep_sql()
