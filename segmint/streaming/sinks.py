@@ -31,7 +31,7 @@ def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> Data
         return None
 
 
-def append_new(batch: DataFrame, path: str, keys: Sequence[str], batch_id: int,
+def append_new(batch: DataFrame, path: str, keys: Sequence[str], batch_id,
                partition: str | None = None, seen_filter=None) -> DataFrame:
     """Append the rows whose ``keys`` are not yet in the sink, tagged with ``batch_id``.
 
@@ -50,11 +50,11 @@ def append_new(batch: DataFrame, path: str, keys: Sequence[str], batch_id: int,
             parts = [r[0] for r in batch.select(partition).distinct().collect()]
             seen = seen.where(F.col(partition).isin(parts))
         fresh = batch.join(seen.select(*keys), list(keys), "left_anti")
-    writer = fresh.withColumn("batch_id", F.lit(int(batch_id))).write.mode("append")
+    writer = fresh.withColumn("batch_id", F.lit(str(batch_id))).write.mode("append")
     if partition:
         writer = writer.partitionBy(partition)
     writer.parquet(path)
-    return spark.read.parquet(path).where(F.col("batch_id") == int(batch_id))
+    return spark.read.parquet(path).where(F.col("batch_id") == str(batch_id))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:

@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 from segmint.operators.changes import PROFILE
 from segmint.sources.tables import SHOPPER_COLUMNS
-from segmint.streaming.sinks import overwrite_partitions, read_sink
+from segmint.operators.changes import first_deliveries
+from segmint.streaming.sinks import append_new, overwrite_partitions, read_sink
+
+REPEAT_WINDOW_DAYS = 2
 
 N_BUCKETS = 64
 STATE_COLUMNS = [*SHOPPER_COLUMNS, "_t", "_cid", "_deleted", "_base"]
@@ -57,8 +60,24 @@ class MemberStore:
     def members(self) -> DataFrame:
         return self.state().where(~F.col("_deleted")).select(*SHOPPER_COLUMNS)
 
+    def fresh_changes(self, changes: DataFrame, tag: str) -> DataFrame:
+        """First deliveries of change_ids not merged before.
+
+        Applied change_ids are logged; a redelivery (up to two days after the
+        first delivery) finds its id in the log and is skipped, even when its
+        payload differs.
+        """
+        first = first_deliveries(changes).withColumn("ingest_month", F.trunc(F.to_date("ingest_time"), "month"))
+        lo = first.agg(F.min("ingest_time")).collect()[0][0]
+        if lo is None:
+            return first.limit(0)
+        since = F.lit(lo) - F.expr(f"INTERVAL {REPEAT_WINDOW_DAYS} DAYS")
+        window = (F.col("ingest_month") >= F.trunc(F.to_date(since), "month")) & (F.col("ingest_time") >= since)
+        return append_new(first, f"{self.path}/applied_changes", ["change_id"], tag, "ingest_month", window)
+
     def merge(self, changes: DataFrame, tag: str) -> DataFrame:
         """Merge a batch of changes; returns the new rows of the touched members."""
+        changes = self.fresh_changes(changes, tag)
         payload = F.struct("event_time", "change_id", "op", *PROFILE, "mall_code")
         latest = changes.groupBy("shopper_id").agg(F.max(payload).alias("c")) \
             .withColumn("bucket", bucket_of("shopper_id", self.n))
