@@ -508,3 +508,97 @@ FROM fit_passes f JOIN assigned a USING (k) GROUP BY f.k, f.passes, f.converged"
 
 
 KMEANS_K_SWEEP_SQL = _k_sweep_sql()
+
+
+def export_segment_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the labelled points as CSV, one folder per label, and count lines per label.
+
+    Files carry a header line; a rerun replaces the previous output.  The
+    returned counts are read back from the written files.
+    """
+    _, _, assigned, named = _final(spark, folder)
+    lp = L.label_points(assigned, named, ["shopper_id", *FEATURES])
+    path = out or work_dir(spark, "export_segment_files")
+    lp.repartition("label").write.mode("overwrite").partitionBy("label").option("header", True).csv(path)
+    back = spark.read.option("header", True).schema(
+        "shopper_id bigint, age int, annual_income_k int, spending_score int, label string").csv(path)
+    return back.groupBy("label").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+EXPORT_SEGMENT_FILES_SQL = _LABELLED_FINAL + "\nSELECT label, count(*) AS n_rows FROM labelled_points GROUP BY label"
+
+
+def kmeans_parallel_init(spark: SparkSession, folder: str, k: int = K, rounds: int = 5,
+                         oversample: float = 2.0, seed: int = SEED) -> DataFrame:
+    """Scalable k-means++ seeding (k-means||) over the weighted distinct points.
+
+    Start from the point first in the seeded hash order; in each round every
+    point joins the candidates independently with probability
+    ``min(1, l * w * d2 / cost)`` (``l = oversample * k``), decided by a
+    seeded hash so the draw is repeatable.  Candidates (about ``l`` per round)
+    are weighted by the points nearest to them and reduced to k centres by
+    weighted k-means++ on that small set.  Returns the k centres.
+    """
+    import random
+
+    from segmint.functions.hashing import hash_unit
+    pts = C.points(spark, folder)
+    weighted = KM.weighted_points(pts, FEATURES).withColumn(
+        "_id", F.xxhash64(*FEATURES)).persist()
+    try:
+        first = weighted.orderBy(hash_unit(seed, "_id"), "_id").limit(1).collect()[0]
+        cands = [tuple(int(first[f]) for f in FEATURES)]
+        ell = oversample * k
+        for r in range(rounds):
+            centers = list(enumerate(cands))
+            a = KM.assign(weighted, centers, FEATURES, keep=["_id", *FEATURES, "_w"])
+            cost = a.agg(F.sum(F.col("d2") * F.col("_w"))).collect()[0][0] or 0
+            if cost == 0:
+                break
+            p = F.least(F.lit(1.0), F.lit(ell) * F.col("_w") * F.col("d2") / F.lit(float(cost)))
+            drawn = a.where(hash_unit(seed + 1 + r, "_id") < p * F.lit(2 ** 32)).select(*FEATURES).limit(100_000).collect()
+            cands.extend(tuple(int(x[f]) for f in FEATURES) for x in drawn)
+            cands = list(dict.fromkeys(cands))
+        centers = list(enumerate(cands))
+        wts = {int(r["cluster_id"]): int(r["n"]) for r in
+               KM.assign(weighted, centers, FEATURES, keep=["_w"]).groupBy("cluster_id")
+               .agg(F.sum("_w").alias("n")).collect()}
+    finally:
+        weighted.unpersist()
+    rng = random.Random(seed)
+    pool = [(c, wts.get(i, 0)) for i, c in enumerate(cands) if wts.get(i, 0) > 0]
+    chosen = [max(pool, key=lambda t: (t[1], t[0]))[0]]
+    while len(chosen) < min(k, len(pool)):
+        d2 = [(c, w * min(sum((a - b) ** 2 for a, b in zip(c, x)) for x in chosen)) for c, w in pool]
+        total = sum(v for _, v in d2)
+        if total == 0:
+            break
+        u, acc = rng.random() * total, 0.0
+        for c, v in d2:
+            acc += v
+            if acc >= u and c not in chosen:
+                chosen.append(c)
+                break
+    rows = [(i, *c) for i, c in enumerate(chosen)]
+    return spark.createDataFrame(rows, "cluster_id int, age bigint, annual_income_k bigint, spending_score bigint")
+
+
+def sampled_kmeans(spark: SparkSession, folder: str, fraction: float = 0.1, min_rows: int = 10_000) -> DataFrame:
+    """Fit centres on a seeded hash sample of the points, then size them on all points.
+
+    The sample keeps about ``fraction`` of the points (all of them when that
+    is fewer than ``min_rows``); the fit is the usual truncated-mean k-means
+    from the hash-ordered initial centres of the sample.  Returns each
+    centre with its size over every point.
+    """
+    from segmint.functions.hashing import hash_unit
+    pts = C.points(spark, folder)
+    n = pts.count()
+    rate = 1.0 if n * fraction < min_rows else fraction
+    sample = pts.where(hash_unit(11, "shopper_id") < F.lit(int(rate * 2 ** 32)))
+    init = KM.centers_from_df(KM.sample_centers(sample, K, SEED, "shopper_id", FEATURES), FEATURES)
+    result = KM.fit(sample, init, FEATURES, "truncate", TOL, MAX_ITER)
+    sizes = result.assign(pts, keep=["shopper_id"]).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
+    centers = result.centers_df(spark).drop("size")
+    return centers.join(sizes, "cluster_id", "left").fillna(0, ["size"]) \
+        .select("cluster_id", *FEATURES, "size")

@@ -225,3 +225,54 @@ def knn_scoring_handler(out: str, train: DataFrame, k: int = 3) -> Callable[[Dat
 
 def knn_scores(spark: SparkSession, out: str) -> DataFrame:
     return read_sink(spark, f"{out}/scores").select("request_id", "predicted", "nearest_distance")
+
+
+# --- mini-batch k-means -----------------------------------------------------
+
+def minibatch_kmeans_handler(out: str, protos) -> Callable[[DataFrame, int], None]:
+    """Move the segment centres with every micro-batch of requests.
+
+    Each centre keeps the count of requests it has absorbed; a batch's
+    members of a centre move it to the running mean
+    ``c + (sum - m * c) / (n + m)`` (a per-centre learning rate of
+    ``1 / n``).  Centres start at the active prototypes.  Each batch writes
+    its own centre snapshot (replaced on replay) and reads the snapshot of
+    the latest earlier batch.
+    """
+    init = [(pid, name, tuple(float(v) for v in c), 0) for pid, name, c in protos]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        hist = read_sink(spark, f"{out}/centers")
+        current = init
+        if hist is not None:
+            prev = hist.where(F.col("batch_id") < batch_id)
+            last = prev.agg(F.max("batch_id")).collect()[0][0]
+            if last is not None:
+                rows = prev.where(F.col("batch_id") == last).orderBy("profile_id").collect()
+                current = [(r["profile_id"], r["segment_name"], (r["age"], r["annual_income_k"], r["spending_score"]),
+                            r["n"]) for r in rows]
+        centers = [(pid, c) for pid, _, c, _ in current]
+        req = batch.where(valid_features()).dropDuplicates(["request_id"])
+        best = nearest_center(FEATURES, centers, exact_integers=False)
+        sums = req.select(best.getField("cluster_id").alias("pid"), *FEATURES).groupBy("pid").agg(
+            F.count(F.lit(1)).alias("m"), *[F.sum(F.col(f).cast("double")).alias(f) for f in FEATURES]).collect()
+        by = {r["pid"]: r for r in sums}
+        rows = []
+        for pid, name, c, n in current:
+            r = by.get(pid)
+            if r is None or r["m"] == 0:
+                rows.append((batch_id, pid, name, *c, n))
+                continue
+            m = r["m"]
+            new = tuple(ci + (r[f] - m * ci) / (n + m) for ci, f in zip(c, FEATURES))
+            rows.append((batch_id, pid, name, *new, n + m))
+        schema = "batch_id long, profile_id int, segment_name string, age double, annual_income_k double, " \
+                 "spending_score double, n long"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite") \
+            .parquet(f"{out}/centers/batch={batch_id}")
+    return handle
+
+
+def minibatch_centers(spark: SparkSession, out: str) -> DataFrame:
+    return read_sink(spark, f"{out}/centers").drop("batch")
