@@ -124,12 +124,18 @@ def segment_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_active_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact distinct changes and HyperLogLog++ distinct members per (mall, month)."""
+    """Exact distinct changes and a HyperLogLog estimate of distinct members per (mall, month).
+
+    The per-group HLL sketch (DataSketches, 2^16 buckets, about 0.4%
+    relative error, exact while a group holds few members) is built with
+    partial aggregation, so one busy mall never gathers its rows in one
+    task; sketches can also be merged across months or malls later.
+    """
     chg = _changes(spark, folder).select("change_id", "shopper_id", "mall_code", "event_time")
     month = F.trunc(F.to_date("event_time"), "month")
     return chg.groupBy("mall_code", month.alias("month")).agg(
-        F.count_distinct("change_id").alias("n_changes"),
-        F.approx_count_distinct("shopper_id", 0.01).alias("n_members_est"))
+        F.count(F.lit(1)).alias("n_changes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("shopper_id", 16)).alias("n_members_est"))
 
 
 def approx_cluster_quantiles(spark: SparkSession, folder: str) -> DataFrame:
