@@ -47,8 +47,86 @@ def fit_grouped(points: DataFrame, init: DataFrame, group: str, features: Sequen
     """Truncated-mean k-means per group from ``init`` (``group, cluster_id, features``).
 
     Returns the final centres (``group, cluster_id, features, size``) and
-    the pass table (``group, passes, converged``).
+    the pass table (``group, passes, converged``).  When the centre table is
+    small (checked against ``BROADCAST_CENTER_ROWS``) it is held by the
+    driver between passes, so each pass is one Spark job; otherwise it stays
+    a checkpointed Spark table.
     """
+    rows = init.limit(BROADCAST_CENTER_ROWS + 1).collect()
+    if len(rows) <= BROADCAST_CENTER_ROWS:
+        return _fit_grouped_small(points, rows, init.schema, group, features, tol, max_iter)
+    return _fit_grouped_large(points, init, group, features, tol, max_iter)
+
+
+def _centers_d2(f: list[str]):
+    def d2(c):
+        total = None
+        for x in f:
+            d = F.col(x).cast("bigint") - c[x]
+            total = d * d if total is None else total + d * d
+        return total
+    return d2
+
+
+def _fit_grouped_small(points: DataFrame, rows, schema, group: str, features: Sequence[str],
+                       tol: float, max_iter: int) -> tuple[DataFrame, DataFrame]:
+    import math
+
+    f = list(features)
+    spark = points.sparkSession
+    centers: dict = {}
+    for r in rows:
+        centers.setdefault(r[group], {})[int(r["cluster_id"])] = tuple(int(r[x]) for x in f)
+    sizes = {g: {c: 0 for c in cs} for g, cs in centers.items()}
+    passes = {g: 0 for g in centers}
+    done = {g: False for g in centers}
+    gtype = schema[group].dataType.simpleString()
+    from segmint.operators.kmeans import compact_cache
+    weighted = compact_cache(points.groupBy(group, *f).agg(F.count(F.lit(1)).alias("_w")))
+    d2 = _centers_d2(f)
+    try:
+        for _ in range(max_iter):
+            active = [g for g in centers if not done[g]]
+            if not active:
+                break
+            packed_rows = [(g, [(c, *centers[g][c]) for c in sorted(centers[g])]) for g in active]
+            packed = spark.createDataFrame(
+                packed_rows, f"{group} {gtype}, _cs array<struct<cluster_id: int, "
+                + ", ".join(f"{x}: bigint" for x in f) + ">>")
+            joined = weighted.join(F.broadcast(packed), group)
+            best = F.array_min(F.transform("_cs", lambda c: F.struct(d2(c).alias("d2"), c["cluster_id"].alias("cid"))))
+            sums = joined.select(group, *f, "_w", best.getField("cid").alias("cluster_id")) \
+                .groupBy(group, "cluster_id").agg(
+                    *[F.sum(F.col(x).cast("bigint") * F.col("_w")).alias(f"_s_{x}") for x in f],
+                    F.sum("_w").cast("bigint").alias("_n")).collect()
+            got: dict = {}
+            for r in sums:
+                got.setdefault(r[group], {})[int(r["cluster_id"])] = ([r[f"_s_{x}"] for x in f], int(r["_n"]))
+            for g in active:
+                shift = 0.0
+                for c, old in list(centers[g].items()):
+                    s = got.get(g, {}).get(c)
+                    if s and s[1] > 0:
+                        new = tuple((abs(int(t)) // s[1]) * (1 if t >= 0 else -1) for t in s[0])
+                        shift += math.sqrt(sum((a - b) ** 2 for a, b in zip(old, new)))
+                        centers[g][c] = new
+                        sizes[g][c] = s[1]
+                    else:
+                        sizes[g][c] = 0
+                passes[g] += 1
+                done[g] = shift <= tol
+    finally:
+        weighted.unpersist()
+    out = [(g, c, *centers[g][c], sizes[g][c]) for g in centers for c in sorted(centers[g])]
+    cdf = spark.createDataFrame(out, f"{group} {gtype}, cluster_id int, " + ", ".join(f"{x} bigint" for x in f)
+                                + ", size bigint")
+    sdf = spark.createDataFrame([(g, passes[g], done[g]) for g in centers],
+                                f"{group} {gtype}, passes int, converged boolean")
+    return cdf, sdf
+
+
+def _fit_grouped_large(points: DataFrame, init: DataFrame, group: str, features: Sequence[str],
+                       tol: float = 0.1, max_iter: int = 100) -> tuple[DataFrame, DataFrame]:
     f = list(features)
     spark = points.sparkSession
     weighted = points.groupBy(group, *f).agg(F.count(F.lit(1)).alias("_w")) \
@@ -110,7 +188,9 @@ def assign_grouped(points: DataFrame, centers: DataFrame, group: str, features:
     """Each point's nearest centre of its own group: ``keep``, cluster_id, d2, distance."""
     f = list(features)
     packed = centers.groupBy(group).agg(F.collect_list(F.struct("cluster_id", *f)).alias("_cs"))
-    joined = points.join(F.broadcast(packed) if centers.count() <= BROADCAST_CENTER_ROWS else packed, group)
+    small = centers.limit(BROADCAST_CENTER_ROWS + 1).count() <= BROADCAST_CENTER_ROWS
+    joined = points.join(F.broadcast(packed), group) if small else \
+        salted_join(points, packed, [group], F.xxhash64(*f), 32)
 
     def d2(c):
         total = None

@@ -222,6 +222,26 @@ class PassLog:
         return self.spark.read.schema(self._schema).parquet(self.path)
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def compact_cache(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Cache ``df`` in about one partition per ``rows_per_partition`` rows.
+
+    Iterative jobs scan the cached table once per pass; a small table kept
+    in many partitions pays task overhead on every pass for nothing.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    target = max(1, -(-n // rows_per_partition))
+    if target >= cached.rdd.getNumPartitions():
+        return cached
+    compact = cached.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
+    compact.count()
+    cached.unpersist()
+    return compact
+
+
 def weighted_points(points: DataFrame, features: Sequence[str]) -> DataFrame:
     """Distinct feature tuples with their multiplicity, the per-pass input of a fit."""
     return points.groupBy(*features).agg(F.count(F.lit(1)).alias("_w"))
@@ -238,7 +258,7 @@ def fit(points: DataFrame, init: Sequence[Center], features: Sequence[str], mean
     before and after a stop add up.  ``stop_after`` ends the run early after
     that many passes of this call (to exercise a restart).
     """
-    weighted = weighted_points(points, features).persist(StorageLevel.MEMORY_AND_DISK)
+    weighted = compact_cache(weighted_points(points, features))
     try:
         return fit_weighted(weighted, init, features, mean, tol, max_iter, log, stop_after)
     finally:

@@ -189,24 +189,28 @@ def segment_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("shopper_id", "cluster_id", "distance", F.sqrt(F.col("_t2").cast("double")).alias("threshold"))
 
 
-def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def kmeans_k_sweep(spark: SparkSession, folder: str, ks: range = range(2, 11)) -> DataFrame:
+    """Cost, passes and convergence for each K, all K fitted together.
+
+    Each K is one group of the grouped engine over the same weighted
+    points; its initial centres are the first K of one shared hash order.
+    """
+    from segmint.operators import grouped_kmeans as G
     pts = C.points(spark, folder)
-    firsts = KM.sample_centers(pts, 10, SEED, "shopper_id", FEATURES, check=False)
+    firsts = KM.sample_centers(pts, max(ks), SEED, "shopper_id", FEATURES, check=False)
     ordered = KM.centers_from_df(firsts, FEATURES)
-    weighted = KM.weighted_points(pts, FEATURES).cache()
-    rows = []
-    try:
-        for k in range(2, 11):
-            if len(ordered) < k:
-                raise KM.TooFewPointsError(f"only {len(ordered)} distinct points for {k} clusters")
-            res = KM.fit_weighted(weighted, ordered[:k], FEATURES, "truncate", TOL, MAX_ITER)
-            cost_row = KM.assign(weighted, res.centers, FEATURES, keep=["_w"]) \
-                .agg(F.sum(F.col("d2") * F.col("_w")).alias("cost")).collect()[0]
-            rows.append((k, int(cost_row["cost"] or 0), res.passes, res.converged,
-                         sum(1 for v in res.sizes.values() if v > 0)))
-    finally:
-        weighted.unpersist()
-    return spark.createDataFrame(rows, "k int, cost bigint, passes int, converged boolean, n_nonempty int")
+    if len(ordered) < max(ks):
+        raise KM.TooFewPointsError(f"only {len(ordered)} distinct points for {max(ks)} clusters")
+    init = spark.createDataFrame([(k, cid, *c) for k in ks for cid, c in ordered[:k]],
+                                 "k int, cluster_id int, age bigint, annual_income_k bigint, spending_score bigint")
+    ks_df = spark.createDataFrame([(k,) for k in ks], "k int")
+    kpts = pts.crossJoin(F.broadcast(ks_df))
+    centers, state = G.fit_grouped(kpts, init, "k", FEATURES, TOL, MAX_ITER)
+    weighted = KM.weighted_points(pts, FEATURES).crossJoin(F.broadcast(ks_df))
+    cost = G.assign_grouped(weighted, centers, "k", FEATURES, ["k", "_w"]) \
+        .groupBy("k").agg(F.sum(F.col("d2") * F.col("_w")).cast("bigint").alias("cost"))
+    nonempty = centers.groupBy("k").agg(F.count_if(F.col("size") > 0).cast("int").alias("n_nonempty"))
+    return state.join(cost, "k").join(nonempty, "k").select("k", "cost", "passes", "converged", "n_nonempty")
 
 
 def kmeans_from_profiles_fit(spark: SparkSession, folder: str):
