@@ -8,7 +8,7 @@
    entries per tuple (a window with a group limit, trimmed map-side).  Queries
    are reduced to their distinct tuples; equal queries have equal neighbours.
 2. **Grid levels.**  Integer feature space is cut into cubic cells of side
-   ``s = 2^L``.  Each distinct query picks the smallest level whose own cell
+   ``s`` (about ``2^(L/3)`` at level L).  Each distinct query picks the smallest level whose own cell
    holds at least ``min(k, n_entries)`` training entries.  Two points of one
    cell are at most ``(s - 1) * sqrt(d)`` apart, and every point outside the
    ``5^d`` cells around the query's own cell is at least ``2s + 1`` away, so
@@ -108,11 +108,17 @@ def knn_distinct(query_points: DataFrame, train: DataFrame, k: int, features: Se
     totals = base.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     lo = {f: int(bounds[f"lo_{f}"]) for f in features}
     extent = max(int(bounds[f"hi_{f}"]) - lo[f] for f in features) + 1
-    top = max(0, int(np.ceil(np.log2(max(extent, 1)))))
-    levels = F.explode(F.sequence(F.lit(0), F.lit(top))).alias("_lvl")
+    # Cell sides grow by about 2^(1/3) per level, so a cell's volume roughly
+    # doubles and the chosen cell holds between k and about 2k entries; the
+    # last level is one cell spanning every point.
+    sides = sorted({max(1, int(round(2 ** (j / 3)))) for j in range(0, 3 * max(1, int(np.ceil(np.log2(extent)))) + 1)})
+    sides = [x for x in sides if x < extent] + [max(extent, 1)]
+    side_arr = F.array(*[F.lit(x) for x in sides])
+    levels = F.explode(F.sequence(F.lit(0), F.lit(len(sides) - 1))).alias("_lvl")
 
     def cells() -> list[Column]:
-        return [F.floor((F.col(f) - F.lit(lo[f])) / F.pow(F.lit(2), F.col("_lvl"))).cast("bigint").alias(f"_c{i}")
+        side = F.element_at(side_arr, F.col("_lvl") + 1)
+        return [F.floor((F.col(f) - F.lit(lo[f])) / side).cast("bigint").alias(f"_c{i}")
                 for i, f in enumerate(features)]
 
     cell_cols = [f"_c{i}" for i in range(len(features))]
@@ -128,11 +134,23 @@ def knn_distinct(query_points: DataFrame, train: DataFrame, k: int, features: Se
         enough = F.col("_cnt") >= F.lit(min(k, int(bounds["_n"])))
     chosen = with_counts.where(enough).groupBy(*group, *features).agg(F.min("_lvl").alias("_lvl"))
     offsets = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
-    probe = chosen.select("*", *[F.floor((F.col(f) - F.lit(lo[f])) / F.pow(F.lit(2), F.col("_lvl")))
+    chosen_side = F.element_at(side_arr, F.col("_lvl") + 1)
+    probe = chosen.select("*", *[F.floor((F.col(f) - F.lit(lo[f])) / chosen_side)
                                  .cast("bigint").alias(f"_o{i}") for i, f in enumerate(features)])
     for i in range(len(features)):
         probe = probe.select("*", offsets.alias(f"_d{i}")).withColumn(f"_c{i}", F.col(f"_o{i}") + F.col(f"_d{i}")) \
             .drop(f"_d{i}", f"_o{i}")
+    # The k-th neighbour lies within (s - 1) * sqrt(d) of the query (its own
+    # cell holds k entries), so probe cells whose box is farther than that
+    # cannot hold a neighbour and are dropped before the join.
+    gap2 = None
+    for i, f in enumerate(features):
+        x = (F.col(f) - F.lit(lo[f])).cast("bigint")
+        start = F.col(f"_c{i}") * chosen_side
+        gap = F.greatest(F.lit(0).cast("bigint"), start - x, x - (start + chosen_side - 1))
+        gap2 = gap * gap if gap2 is None else gap2 + gap * gap
+    reach_bound = (chosen_side - 1) * (chosen_side - 1) * len(features)
+    probe = probe.where(gap2 <= reach_bound)
     t_side = t_lv.select(*group, "_lvl", *cell_cols, "train_id", "label",
                          *[F.col(f).alias(f"_t_{f}") for f in features])
     cand = probe.join(t_side, [*group, "_lvl", *cell_cols], "inner")
