@@ -96,7 +96,11 @@ def knn_distinct(query_points: DataFrame, train: DataFrame, k: int, features: Se
     group = list(group)
     if len(features) > MAX_GRID_DIMENSIONS:
         raise ValueError("grid search covers at most 3 features; use knn_dense")
-    base = train.select(*group, "train_id", *features, "label")
+    # Both inputs are read several times below (bounds, counts, probes); a
+    # reliable checkpoint in the shared folder computes each once and cuts
+    # the lineage, so a lost executor recomputes from storage.
+    base = train.select(*group, "train_id", *features, "label").checkpoint(eager=True)
+    query_points = query_points.checkpoint(eager=True)
     tk = _compress_train(base, k, features, group)
     bounds = base.select(*features, F.lit(1).alias("_t")).unionByName(
         query_points.select(*features, F.lit(0).alias("_t"))).agg(
@@ -173,7 +177,7 @@ def knn_join(query: DataFrame, train: DataFrame, k: int, features: Sequence[str]
     """
     group = list(group)
     t = train.select(*group, F.col(tid).alias("train_id"), *features, F.col(label).alias("label"))
-    q = query.select(*group, F.col(qid).alias("query_id"), *features)
+    q = query.select(*group, F.col(qid).alias("query_id"), *features).checkpoint(eager=True)
     per_tuple = knn_distinct(q.select(*group, *features).distinct(), t, k, features, group)
     joined = salted_join(q, per_tuple, [*group, *features], F.xxhash64("query_id"), n_salt)
     return joined.select(*group, "query_id", "rank", "train_id", "distance", "label")
@@ -209,7 +213,7 @@ def predict(query: DataFrame, train: DataFrame, k: int, features: Sequence[str],
     """
     group = list(group)
     t = train.select(*group, F.col(tid).alias("train_id"), *features, F.col(label).alias("label"))
-    q = query.select(*group, F.col(qid).alias("query_id"), *features)
+    q = query.select(*group, F.col(qid).alias("query_id"), *features).checkpoint(eager=True)
     per_tuple = knn_distinct(q.select(*group, *features).distinct(), t, k, features, group)
     key = [*group, *features]
     pred = predict_from_votes(votes(per_tuple, key), key, rule)

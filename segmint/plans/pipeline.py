@@ -57,7 +57,7 @@ def run_segmentation(lines: DataFrame, out: str, k: int = 5, neighbours: int = 3
     sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
     L.cluster_report(named, sizes, FEATURES).write.mode("overwrite").parquet(f"{out}/cluster_report")
     labelled = L.label_points(assigned, named, ["line_id", *FEATURES])
-    split = train_query_split(labelled, "line_id")
+    split = train_query_split(labelled, "line_id").checkpoint(eager=True)
     train = split.where(F.col("split") == "train")
     query = split.where(F.col("split") == "query")
     rule = "max_label" if reference_rules else "majority"
