@@ -56,7 +56,12 @@ def silhouette(assigned: DataFrame, features: Sequence[str], blocks: int = 16,
 def _sums_left_right(left: DataFrame, right: DataFrame, f: list[str], blocks: int) -> DataFrame:
     lb = left.withColumn("bl", F.pmod(F.col("pid"), F.lit(blocks)).cast("int")) \
         .withColumn("br", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    rb = right.select(F.col("cluster_id").alias("to_cluster"), "w", *f, "pid") \
+    # The right side's feature columns get names of their own: both sides
+    # usually derive from one table, and distinct names keep the two
+    # cogroup inputs from sharing attributes.
+    rf = [f"_r_{x}" for x in f]
+    rb = right.select(F.col("cluster_id").alias("to_cluster"), F.col("w").alias("_r_w"),
+                      *[F.col(x).alias(y) for x, y in zip(f, rf)], "pid") \
         .withColumn("br", F.pmod(F.col("pid"), F.lit(blocks)).cast("int")) \
         .withColumn("bl", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).drop("pid")
 
@@ -65,8 +70,8 @@ def _sums_left_right(left: DataFrame, right: DataFrame, f: list[str], blocks: in
         if lp.empty or rp.empty:
             return pd.DataFrame(cols)
         a = lp[f].to_numpy(dtype=np.float64)
-        b = rp[f].to_numpy(dtype=np.float64)
-        w = rp["w"].to_numpy(dtype=np.float64)
+        b = rp[rf].to_numpy(dtype=np.float64)
+        w = rp["_r_w"].to_numpy(dtype=np.float64)
         labels = rp["to_cluster"].to_numpy()
         out = []
         for c in np.unique(labels):
