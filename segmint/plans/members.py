@@ -22,9 +22,15 @@ def _raw_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "profile_changes")
 
 
-def _changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The change feed with each change_id once, as first delivered."""
-    return CH.first_deliveries(_raw_changes(spark, folder))
+def _changes(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """The change feed with each change_id once, as first delivered.
+
+    With ``columns``, only those (plus the id and arrival time) are read.
+    """
+    raw = _raw_changes(spark, folder)
+    if columns is not None:
+        raw = raw.select(*dict.fromkeys(["change_id", "ingest_time", *columns]))
+    return CH.first_deliveries(raw)
 
 
 def dedupe_shoppers(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +137,7 @@ def approx_active_members(spark: SparkSession, folder: str) -> DataFrame:
     partial aggregation, so one busy mall never gathers its rows in one
     task; sketches can also be merged across months or malls later.
     """
-    chg = _changes(spark, folder).select("change_id", "shopper_id", "mall_code", "event_time")
+    chg = _changes(spark, folder, ["shopper_id", "mall_code", "event_time"])
     month = F.trunc(F.to_date("event_time"), "month")
     return chg.groupBy("mall_code", month.alias("month")).agg(
         F.count(F.lit(1)).alias("n_changes"),
@@ -148,7 +154,7 @@ def approx_cluster_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_drift_monthly(spark: SparkSession, folder: str) -> DataFrame:
     protos = C.prototypes(spark, folder)
-    chg = _changes(spark, folder).where((F.col("op") == "upsert") & valid_features()) \
+    chg = _changes(spark, folder, ["op", "event_time", *FEATURES]).where((F.col("op") == "upsert") & valid_features()) \
         .select("change_id", "event_time", *FEATURES)
     seg = _segment_of(chg, protos)
     counts = seg.groupBy(F.trunc(F.to_date("event_time"), "month").alias("month"), "segment_name") \

@@ -22,5 +22,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``; Catalyst prunes unused columns."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read table ``name`` from ``folder``; Catalyst prunes unused columns.
+
+    A table stored as fewer file splits than the cluster has cores (one
+    large row group, say) is spread round-robin, so the per-row work after
+    the scan is not left to a single task.  Large tables are read as many
+    splits and pass through unchanged.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
