@@ -35,10 +35,13 @@ def grouped_initial_centers(points: DataFrame, group: str, features: Sequence[st
     """
     f = list(features)
     firsts = points.groupBy(group, *f).agg(F.min(id_col).alias("_id"))
+    # The rank filter lets Spark keep only the first k per group map-side
+    # (a window group limit); group sizes come from a separate aggregate, so
+    # no task holds a whole large group.
     w = Window.partitionBy(group).orderBy(seeded_md5(seed, "_id"), "_id")
-    ranked = firsts.withColumn("cluster_id", (F.row_number().over(w) - 1).cast("int")) \
-        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(group)))
-    return ranked.where((F.col("cluster_id") < k) & (F.col("_n") >= k)).select(
+    ranked = firsts.withColumn("cluster_id", (F.row_number().over(w) - 1).cast("int")).where(F.col("cluster_id") < k)
+    enough = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select(group)
+    return ranked.join(enough, group, "left_semi").select(
         group, "cluster_id", *[F.col(x).cast("bigint").alias(x) for x in f])
 
 

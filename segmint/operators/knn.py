@@ -224,13 +224,21 @@ def predict(query: DataFrame, train: DataFrame, k: int, features: Sequence[str],
 
 
 def knn_dense(query: DataFrame, train: DataFrame, k: int, vec: str, qid: str, tid: str, label: str,
-              query_blocks: int = 8, train_blocks: int = 8) -> DataFrame:
+              query_blocks: int | None = None, train_blocks: int | None = None,
+              rows_per_block: int = 2000) -> DataFrame:
     """Exact kNN for real-valued vectors by blocked cogroup with a local NumPy top-k.
 
-    Returns ``query_id, rank, train_id, distance, label``.
+    Block counts grow with the inputs (about ``rows_per_block`` rows per
+    block), so every task's distance matrix has a bounded size.  Returns
+    ``query_id, rank, train_id, distance, label``.
     """
-    q = query.select(F.col(qid).alias("query_id"), F.col(vec).alias("qv"))
-    t = train.select(F.col(tid).alias("train_id"), F.col(vec).alias("tv"), F.col(label).alias("label"))
+    q = query.select(F.col(qid).alias("query_id"), F.col(vec).alias("qv")).checkpoint(eager=True)
+    t = train.select(F.col(tid).alias("train_id"), F.col(vec).alias("tv"), F.col(label).alias("label")) \
+        .checkpoint(eager=True)
+    if query_blocks is None:
+        query_blocks = max(1, -(-q.count() // rows_per_block))
+    if train_blocks is None:
+        train_blocks = max(1, -(-t.count() // rows_per_block))
     qb = q.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int")) \
         .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(train_blocks - 1))))
     tb = t.withColumn("tb", F.pmod(F.xxhash64("train_id"), F.lit(train_blocks)).cast("int")) \

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def silhouette(assigned: DataFrame, features: Sequence[str], blocks: int = 16,
-               reference: DataFrame | None = None) -> DataFrame:
+def silhouette(assigned: DataFrame, features: Sequence[str], blocks: int | None = None,
+               reference: DataFrame | None = None, tuples_per_block: int = 4000) -> DataFrame:
     """Mean silhouette per cluster plus an overall row (cluster_id null).
 
     ``assigned``: one row per point with ``cluster_id`` and features.
@@ -34,6 +34,12 @@ def silhouette(assigned: DataFrame, features: Sequence[str], blocks: int = 16,
         .withColumn("pid", F.xxhash64("cluster_id", *f))
     sizes = ref.groupBy("cluster_id").agg(F.sum("w").alias("n_c"))
     left = dist.select("pid", "cluster_id", *f)
+    if blocks is None:
+        # Each task compares one block of points with one block of the
+        # reference: blocks grow with the number of distinct tuples so a
+        # task's distance matrix stays about tuples_per_block squared.
+        n = dist.count()
+        blocks = max(2, -(-n // tuples_per_block))
     sums = _sums_left_right(left, ref, f, blocks)
     own_n = sizes.withColumnRenamed("cluster_id", "to_cluster")
     s = sums.join(F.broadcast(own_n), "to_cluster")

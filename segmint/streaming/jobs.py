@@ -198,7 +198,9 @@ def emit_windows(spark: SparkSession, out: str, batch_id: int, lateness_hours: i
     ok = F.col("received_at") <= F.col("requested_at") + F.expr(f"INTERVAL {lateness_hours} HOURS")
     rows = scores.where(ok).withColumn("window_start", start)
     if done is not None:
-        rows = rows.where(F.col("window_start") > F.lit(done))
+        # Only the months from the last emitted window on can hold new windows.
+        rows = rows.where((F.col("requested_month") >= F.trunc(F.to_date(F.lit(done)), "month"))
+                          & (F.col("window_start") > F.lit(done)))
     if hi is not None:
         rows = rows.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= hi)
     counts = rows.groupBy("window_start", "segment_name").agg(F.count_distinct("request_id").alias("n")) \
