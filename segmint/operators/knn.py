@@ -66,7 +66,7 @@ def candidate_pairs(query: DataFrame, train: DataFrame, features: Sequence[str],
 
 def brute_force_neighbors(query: DataFrame, train: DataFrame, k: int, features: Sequence[str],
                           qid: str = "query_id", tid: str = "train_id", label: str = "label") -> DataFrame:
-    """k nearest by ranking every pair; the test oracle for ``knn_join``."""
+    """k nearest by ranking every pair; what ``knn_join`` is checked against."""
     pairs = candidate_pairs(query, train, features, qid, tid, label)
     w = Window.partitionBy("query_id").orderBy("distance", "train_id")
     return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
