@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from segmint.functions.cleaning import valid_features
 from segmint.functions.geometry import nearest_center
+from segmint.functions.timeutil import utc_instant, utc_month
 from segmint.operators import changes as CH
 from segmint.operators import members as M
 from segmint.operators.sequence import next_value, previous_value, salted_join
@@ -55,7 +56,7 @@ def apply_profile_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shopper_state_as_of(spark: SparkSession, folder: str, at: str = AS_OF) -> DataFrame:
-    ts = F.to_timestamp(F.lit(at))
+    ts = utc_instant(at)
     return CH.state_as_of(C.shoppers(spark, folder), _changes(spark, folder), ts)
 
 
@@ -138,7 +139,7 @@ def approx_active_members(spark: SparkSession, folder: str) -> DataFrame:
     task; sketches can also be merged across months or malls later.
     """
     chg = _changes(spark, folder, ["shopper_id", "mall_code", "event_time"])
-    month = F.trunc(F.to_date("event_time"), "month")
+    month = utc_month("event_time")
     return chg.groupBy("mall_code", month.alias("month")).agg(
         F.count(F.lit(1)).alias("n_changes"),
         F.hll_sketch_estimate(F.hll_sketch_agg("shopper_id", 16)).alias("n_members_est"))
@@ -157,7 +158,7 @@ def segment_drift_monthly(spark: SparkSession, folder: str) -> DataFrame:
     chg = _changes(spark, folder, ["op", "event_time", *FEATURES]).where((F.col("op") == "upsert") & valid_features()) \
         .select("change_id", "event_time", *FEATURES)
     seg = _segment_of(chg, protos)
-    counts = seg.groupBy(F.trunc(F.to_date("event_time"), "month").alias("month"), "segment_name") \
+    counts = seg.groupBy(utc_month("event_time").alias("month"), "segment_name") \
         .agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("month")
     return counts.withColumn("share", F.col("n") / F.sum("n").over(w))

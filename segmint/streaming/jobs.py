@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from segmint.functions.cleaning import valid_features
 from segmint.functions.geometry import nearest_center
+from segmint.functions.timeutil import utc_date, utc_hour_start, utc_month
 from segmint.operators import knn as N
 from segmint.operators.changes import first_deliveries
 from segmint.sources import exports as X
@@ -67,12 +68,12 @@ def export_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 def _first_new_changes(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     """First deliveries of this batch's change_ids not seen before (clean table)."""
-    first = first_deliveries(batch).withColumn("ingest_month", F.trunc(F.to_date("ingest_time"), "month"))
+    first = first_deliveries(batch).withColumn("ingest_month", utc_month("ingest_time"))
     lo = first.agg(F.min("ingest_time")).collect()[0][0]
     if lo is None:
         return first.limit(0)
     since = F.lit(lo) - F.expr(f"INTERVAL {REPEAT_WINDOW_DAYS} DAYS")
-    window = (F.col("ingest_month") >= F.trunc(F.to_date(since), "month")) & (F.col("ingest_time") >= since)
+    window = (F.col("ingest_month") >= utc_month(since)) & (F.col("ingest_time") >= since)
     return append_new(first, f"{out}/clean", ["change_id"], batch_id, "ingest_month", window)
 
 
@@ -94,7 +95,7 @@ def late_changes_handler(out: str) -> Callable[[DataFrame, int], None]:
     are counted from the side table, partitioned by event day.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_new_changes(batch, out, batch_id).withColumn("event_day", F.to_date("event_time"))
+        fresh = _first_new_changes(batch, out, batch_id).withColumn("event_day", utc_date("event_time"))
         late = F.col("ingest_time") > F.col("event_time") + F.expr(LATE_AFTER)
         append_new(fresh.where(late).drop("batch_id", "ingest_month")
                    .withColumn("event_month", F.trunc("event_day", "month")),
@@ -102,11 +103,11 @@ def late_changes_handler(out: str) -> Callable[[DataFrame, int], None]:
         days = [r[0] for r in fresh.select("event_day").distinct().collect()]
         if not days:
             return
-        clean = read_sink(batch.sparkSession, f"{out}/clean").withColumn("event_day", F.to_date("event_time"))
+        clean = read_sink(batch.sparkSession, f"{out}/clean").withColumn("event_day", utc_date("event_time"))
         lo, hi = min(days), max(days)
         hi_day = F.date_add(F.lit(hi), REPEAT_WINDOW_DAYS)
         on_time = clean.where(F.col("ingest_month").between(F.trunc(F.lit(lo), "month"), F.trunc(hi_day, "month"))
-                              & F.to_date("ingest_time").between(F.lit(lo), hi_day)
+                              & utc_date("ingest_time").between(F.lit(lo), hi_day)
                               & F.col("event_day").isin(days) & ~late)
         stats = on_time.groupBy("event_day").agg(
             F.count(F.lit(1)).alias("n_on_time"), F.count_if(F.col("op") == "delete").alias("n_deletes"),
@@ -149,7 +150,7 @@ def profile_upsert_handler(store: MemberStore) -> Callable[[DataFrame, int], Non
 # --- scoring requests -------------------------------------------------------
 
 def _new_requests(batch: DataFrame, out: str, batch_id: int, scored: DataFrame) -> DataFrame:
-    month = F.trunc(F.to_date("requested_at"), "month")
+    month = utc_month("requested_at")
     return append_new(scored.withColumn("requested_month", month), f"{out}/scores", ["request_id"], batch_id,
                       "requested_month")
 
@@ -194,12 +195,12 @@ def emit_windows(spark: SparkSession, out: str, batch_id: int, lateness_hours: i
     done = emitted.agg(F.max("window_start")).collect()[0][0] if emitted is not None else None
     wm = scores.agg(F.max("requested_at")).collect()[0][0]
     hi = None if final else F.lit(wm) - F.expr(f"INTERVAL {lateness_hours} HOURS")
-    start = F.date_trunc("hour", F.col("requested_at"))
+    start = utc_hour_start("requested_at")
     ok = F.col("received_at") <= F.col("requested_at") + F.expr(f"INTERVAL {lateness_hours} HOURS")
     rows = scores.where(ok).withColumn("window_start", start)
     if done is not None:
         # Only the months from the last emitted window on can hold new windows.
-        rows = rows.where((F.col("requested_month") >= F.trunc(F.to_date(F.lit(done)), "month"))
+        rows = rows.where((F.col("requested_month") >= utc_month(F.lit(done)))
                           & (F.col("window_start") > F.lit(done)))
     if hi is not None:
         rows = rows.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= hi)

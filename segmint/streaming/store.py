@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from segmint.operators.changes import PROFILE
 from segmint.sources.tables import SHOPPER_COLUMNS
+from segmint.functions.timeutil import utc_month
 from segmint.operators.changes import first_deliveries
 from segmint.streaming.sinks import append_new, overwrite_partitions, read_sink
 
@@ -67,12 +68,12 @@ class MemberStore:
         first delivery) finds its id in the log and is skipped, even when its
         payload differs.
         """
-        first = first_deliveries(changes).withColumn("ingest_month", F.trunc(F.to_date("ingest_time"), "month"))
+        first = first_deliveries(changes).withColumn("ingest_month", utc_month("ingest_time"))
         lo = first.agg(F.min("ingest_time")).collect()[0][0]
         if lo is None:
             return first.limit(0)
         since = F.lit(lo) - F.expr(f"INTERVAL {REPEAT_WINDOW_DAYS} DAYS")
-        window = (F.col("ingest_month") >= F.trunc(F.to_date(since), "month")) & (F.col("ingest_time") >= since)
+        window = (F.col("ingest_month") >= utc_month(since)) & (F.col("ingest_time") >= since)
         return append_new(first, f"{self.path}/applied_changes", ["change_id"], tag, "ingest_month", window)
 
     def merge(self, changes: DataFrame, tag: str) -> DataFrame:
