@@ -27,6 +27,7 @@ BANDS, ROWS = 48, 6
 BINS = BANDS * ROWS
 FAMILY_SHARE = 0.55
 BLOCK_SHINGLES = 2_000_000
+BROADCAST_ROWS = 2_000_000
 
 
 @lru_cache(maxsize=1)
@@ -189,7 +190,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     classes = materialise(full.select("id", "a", "b", "n_shingles").join(same, ["a", "b", "n_shingles"])
                           .where("id != rep").select("id", "rep").distinct(), "copies")
     reps = full.join(classes, "id", "left_anti")
-    rows = reps.select("id", F.explode("bands").alias("band"))
+    # Dealt by band once, for the least member and for the pairs; a large family spreads over the keys of all bands.
+    rows = reps.select("id", F.explode("bands").alias("band")).repartition("band")
     hubs = rows.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     pairs = rows.join(hubs, "band").where("id != hub").select(F.col("hub").alias("u"), F.col("id").alias("v")).distinct()
     pairs = (pairs.join(reps.select(F.col("id").alias("u"), F.col("sketch").alias("left")), "u")
@@ -206,7 +208,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
                          .select("id", F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")).alias("block")),
                          "families")
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    texts = placed.join(source, "id").select("block", "id", "text").repartition("block").sortWithinPartitions("block", "id")
+    few = placed.count() <= BROADCAST_ROWS
+    texts = source.join(F.broadcast(placed) if few else placed, "id").select("block", "id", "text").repartition("block").sortWithinPartitions("block", "id")
     linked = connected_components(_confirmed(texts, words, percent))
     groups = (classes.join(linked.withColumnRenamed("node", "rep"), "rep", "left")
               .select("id", F.coalesce("root", "rep").alias("component_id"))
