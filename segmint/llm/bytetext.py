@@ -54,6 +54,14 @@ def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def range_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """64-bit hash of each byte range ``data[first:last + 1]``, from running sums over the whole of ``data``."""
+    up, down = _powers(max(STEP, 1 << int(len(data) - 1).bit_length()))
+    term = _BYTE[data] * up[: len(data)]
+    total = np.cumsum(term)
+    return mix((total[last] - total[first] + term[first]) * down[first])
+
+
 def _window_end(data: np.ndarray, offsets: np.ndarray, pos: int, step: int) -> int:
     """End of the next window: a text's start or just after white space, so that no word is cut."""
     end = pos + step
@@ -83,11 +91,7 @@ def word_hashes(texts: pa.Array, step: int = STEP) -> tuple[np.ndarray, np.ndarr
         ends = word.copy()
         ends[:-1] &= ~word[1:] | begins[1:]
         first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-        size = step if len(part) <= step else 1 << int(len(part) - 1).bit_length()
-        up, down = _powers(size)
-        term = _BYTE[_LOWER[part]] * up[: len(part)]
-        total = np.cumsum(term)
-        hashes.append(mix((total[last] - total[first] + term[first]) * down[first]))
+        hashes.append(range_hashes(_LOWER[part], first, last))
         firsts.append(first + pos)
         pos = end
     if not hashes:

@@ -12,10 +12,10 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from segmint.llm.bytetext import column_bytes
+from segmint.llm.bytetext import column_bytes, range_hashes
 
-WINDOW = 4 << 20
-REMEMBERED = 400_000
+WINDOW = 2 << 20
+REMEMBERED = 2_000_000
 
 
 def safe_cuts(b: np.ndarray) -> np.ndarray:
@@ -48,38 +48,38 @@ def safe_cuts(b: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes text columns; remembers what the pieces seen of late encode to.
+    """Encodes text columns; remembers what the pieces seen so far encode to.
 
-    With ``lengths_only`` it keeps the number of ids of a piece, not the ids.
+    Pieces are known by a 64-bit hash in sorted arrays, a few bytes each.  With
+    ``lengths_only`` the number of ids of a piece is kept, not the ids.
     """
 
     def __init__(self, tokenizer_json: str, lengths_only: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.value = len if lengths_only else (lambda e: np.array(e.ids, dtype=np.uint32).tobytes())
-        self.recent: dict = {}
-        self.older: dict = {}
-
-    def _encode(self, pieces: list[str]) -> list:
-        if len(self.recent) > REMEMBERED:
-            self.recent, self.older = {}, self.recent
-        new = []
-        for p in pieces:
-            if p not in self.recent:
-                if p in self.older:
-                    self.recent[p] = self.older[p]
-                else:
-                    new.append(p)
-        for i in range(0, len(new), 5000):
-            part = new[i: i + 5000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.recent.update(zip(part, map(self.value, encoded)))
-        return [self.recent[p] for p in pieces]
+        self.tokenizer, self.lengths_only = Tokenizer.from_str(tokenizer_json), lengths_only
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.sizes, self.first = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.uint32)
+
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        sizes, parts = [], []
+        for i in range(0, len(pieces), 5000):
+            for e in self.tokenizer.encode_batch_fast(pieces[i: i + 5000], add_special_tokens=False):
+                sizes.append(len(e))
+                if not self.lengths_only:
+                    parts += e.ids
+        sizes = np.array(sizes, dtype=np.int32)
+        at = np.searchsorted(self.keys, keys)
+        self.first = np.insert(self.first, at, len(self.flat) + _sums(sizes)[:-1])
+        self.keys, self.sizes = np.insert(self.keys, at, keys), np.insert(self.sizes, at, sizes)
+        self.flat = np.concatenate([self.flat, np.array(parts, dtype=np.uint32)])
 
     def _windows(self, texts: pa.Array):
-        """Per window: each text's first piece, what the distinct pieces encode to, and which piece is which."""
+        """Per window: each text's first piece, and where each piece's ids are kept."""
         data, offsets = column_bytes(texts)
         pos, size = 0, WINDOW
         while pos < len(data):
@@ -98,28 +98,34 @@ class PieceEncoder:
             else:
                 at = np.append(at, end - pos)
             size = WINDOW
-            pieces = pa.LargeStringArray.from_buffers(
-                len(at) - 1, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data[pos:end])).dictionary_encode()
-            starts = np.searchsorted(at[:-1] + pos, offsets)
-            yield starts, self._encode(pieces.dictionary.to_pylist()), np.asarray(pieces.indices)
+            keys, example, which = np.unique(
+                range_hashes(data[pos:end], at[:-1], at[1:] - 1), return_index=True, return_inverse=True)
+            place = np.searchsorted(self.keys, keys)
+            new = np.ones(len(keys), dtype=bool)
+            inside = place < len(self.keys)
+            new[inside] = self.keys[place[inside]] != keys[inside]
+            if len(self.keys) + new.sum() > REMEMBERED:
+                self._forget()
+                new[:] = True
+            text = data[pos:end].tobytes()
+            self._learn(keys[new], [text[at[i]: at[i + 1]].decode() for i in example[new]])
+            yield np.searchsorted(at[:-1] + pos, offsets), np.searchsorted(self.keys, keys)[which]
             pos = end
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
-        """Number of tokens of each text; for an encoder made with ``lengths_only``."""
+        """Number of tokens of each text."""
         total = np.zeros(len(texts), dtype=np.int64)
-        for starts, sizes, which in self._windows(texts):
-            total += np.diff(_sums(np.array(sizes, dtype=np.int64)[which])[starts])
+        for starts, which in self._windows(texts):
+            total += np.diff(_sums(self.sizes[which])[starts])
         return total
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids (uint32) and each text's first position among them."""
         parts, total = [np.zeros(0, np.uint32)], np.zeros(len(texts), dtype=np.int64)
-        for starts, ids, which in self._windows(texts):
-            first = _sums(np.fromiter((len(x) // 4 for x in ids), np.int64, len(ids)))
-            n = np.diff(first)[which]
+        for starts, which in self._windows(texts):
+            n = self.sizes[which]
             ends = _sums(n)
-            take = np.repeat(first[which] - ends[:-1], n) + np.arange(ends[-1])
-            parts.append(np.frombuffer(b"".join(ids), np.uint32)[take])
+            parts.append(self.flat[np.repeat(self.first[which] - ends[:-1], n) + np.arange(ends[-1])])
             total += np.diff(ends[starts])
         return np.concatenate(parts), _sums(total)
 

@@ -15,10 +15,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmint.llm.bytetext import slices
 from segmint.llm.encoder import PieceEncoder, tokenizer_text
-from segmint.llm.storage import materialise
 
-PIECES_PER_BLOCK = 50_000
+BLOCK_BYTES = 16 << 20
 
 
 class OpenWindows:
@@ -78,7 +78,7 @@ def window_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: int,
 
     def cut(batches):
         encoder = PieceEncoder(content.value)
-        for batch in batches:
+        for batch in (b.slice(first, last - first) for b in batches for first, last in slices(b.column(1), 4 << 20)):
             ids, starts = encoder.ids(batch.column(1))
             rows, begin, length, crc, total, kept = [], [], [], [], [], []
             for i in range(len(batch)):
@@ -110,12 +110,12 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1
     """Place every piece of every document in a training window of ``size`` tokens.
 
     Adds ``sequence_id`` and ``offset`` to the columns of ``window_pieces``.
-    The pieces are dealt into blocks of about ``PIECES_PER_BLOCK``, each packed
-    by one task, so the only loss against one global packing is a few windows
-    a block.  Documents with equal keys, or null ones, are packed one by one.
+    The pieces are dealt into blocks of about ``BLOCK_BYTES`` of text, each
+    packed by one task, so the only loss against one global packing is a few
+    windows a block.  Documents with equal keys, or null ones, are packed one by one.
     """
-    pieces = materialise(window_pieces(docs, tokenizer_path, size, end_id, text, key, with_ids), "pieces")
-    blocks = max(1, -(-pieces.count() // PIECES_PER_BLOCK))
+    pieces = window_pieces(docs, tokenizer_path, size, end_id, text, key, with_ids)
+    blocks = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES
 
     def fill(batches):
         batches = list(batches)
@@ -125,7 +125,7 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1
         placed = np.array(best_fit(table["length"].to_pylist(), size), dtype=np.int64).reshape(-1, 2)
         base = TaskContext.get().partitionId() << 32
         table = table.append_column("sequence_id", pa.array(placed[:, 0] + base))
-        yield from table.append_column("offset", pa.array(placed[:, 1])).to_batches(max_chunksize=10_000)
+        yield from table.append_column("offset", pa.array(placed[:, 1])).to_batches(max_chunksize=2_000)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
     return pieces.repartition(blocks, F.col(key), F.col("start")).mapInArrow(fill, schema)
