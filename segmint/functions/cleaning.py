@@ -25,7 +25,7 @@ def valid_features(prefix: str = "") -> Column:
 def normalise_gender(col: str | Column) -> Column:
     """Trimmed, case-insensitive: f/female -> Female, m/male -> Male, null stays null, else Other."""
     c = F.col(col) if isinstance(col, str) else col
-    key = F.lower(F.trim(c))
+    key = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
     return (
         F.when(c.isNull(), F.lit(None).cast("string"))
         .when(key.isin("female", "f"), F.lit("Female"))

@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from segmint.functions.geometry import nearest_center
 from segmint.functions.hashing import seeded_md5
+from segmint.streaming.sinks import read_sink
 
 Center = tuple[int, tuple]
 
@@ -206,9 +207,8 @@ class PassLog:
 
     def last(self) -> tuple[PassRecord, bool] | None:
         import json
-        try:
-            df = self.spark.read.schema(self._schema).parquet(self.path)
-        except Exception:
+        df = read_sink(self.spark, self.path, self._schema)
+        if df is None:
             return None
         rows = df.orderBy(F.col("pass").desc()).limit(1).collect()
         if not rows:
@@ -310,11 +310,11 @@ def within_cluster_cost(assigned: DataFrame) -> DataFrame:
 
 def _dense_nearest(mat, centers):
     import numpy as np
-    c = np.asarray(centers, dtype=np.float64)
-    d2 = (mat * mat).sum(axis=1)[:, None] - 2.0 * mat @ c.T + (c * c).sum(axis=1)[None, :]
-    exact = ((mat[:, None, :] - c[None, :, :]) ** 2).sum(axis=2) if mat.shape[0] * c.shape[0] <= 4_000_000 else d2
-    idx = np.argmin(exact, axis=1)
-    return idx, np.maximum(exact[np.arange(mat.shape[0]), idx], 0.0)
+    idx, best = np.zeros(mat.shape[0], dtype=np.int64), np.full(mat.shape[0], np.inf)
+    for i, c in enumerate(np.asarray(centers, dtype=np.float64)):
+        d2 = ((mat - c) ** 2).sum(axis=1)
+        idx, best = np.where(d2 < best, i, idx), np.minimum(d2, best)
+    return idx, best
 
 
 def fit_dense(points: DataFrame, vec: str, init: Sequence[Center], tol: float = 1e-6,

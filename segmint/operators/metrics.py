@@ -9,15 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _both_labels(matched: DataFrame, correct: Column) -> DataFrame:
+    """Each row once under its actual and once under its predicted label, from one pass over ``matched``."""
+    sides = F.array(F.struct(F.col("actual").alias("label"), F.lit(1).alias("a"), F.lit(0).alias("p"), correct.alias("c")),
+                    F.struct(F.col("predicted").alias("label"), F.lit(0).alias("a"), F.lit(1).alias("p"), F.lit(0).alias("c")))
+    return matched.select(F.explode(sides).alias("side")).select("side.*")
+
+
 def class_counts(matched: DataFrame) -> DataFrame:
     """Rows per actual and per predicted label (0 where none)."""
-    stacked = matched.select(F.col("actual").alias("label"), F.lit(1).alias("a"), F.lit(0).alias("p")) \
-        .unionByName(matched.select(F.col("predicted").alias("label"), F.lit(0).alias("a"), F.lit(1).alias("p")))
-    return stacked.groupBy("label").agg(
+    return _both_labels(matched, F.lit(0)).groupBy("label").agg(
         F.sum("a").cast("bigint").alias("n_actual"), F.sum("p").cast("bigint").alias("n_predicted"))
 
 
@@ -29,12 +34,7 @@ def match_by_key(actual: DataFrame, predicted: DataFrame, keys: Sequence[str]) -
 
 def per_class(matched: DataFrame) -> DataFrame:
     """n_actual, n_predicted and n_correct per label occurring on either side."""
-    stacked = matched.select(
-        F.col("actual").alias("label"), F.lit(1).alias("a"), F.lit(0).alias("p"),
-        F.col("correct").cast("int").alias("c"),
-    ).unionByName(matched.select(
-        F.col("predicted").alias("label"), F.lit(0).alias("a"), F.lit(1).alias("p"), F.lit(0).alias("c")))
-    return stacked.groupBy("label").agg(
+    return _both_labels(matched, F.col("correct").cast("int")).groupBy("label").agg(
         F.sum("a").cast("bigint").alias("n_actual"),
         F.sum("p").cast("bigint").alias("n_predicted"),
         F.sum("c").cast("bigint").alias("n_correct"),

@@ -43,14 +43,14 @@ def silhouette(assigned: DataFrame, features: Sequence[str], blocks: int | None
     sums = _sums_left_right(left, ref, f, blocks)
     own_n = sizes.withColumnRenamed("cluster_id", "to_cluster")
     s = sums.join(F.broadcast(own_n), "to_cluster")
-    self_w = 1 if reference is None else 0
+    # A point that is in the reference is no neighbour of itself.
+    s = s.join(ref.select("pid", F.lit(1).alias("self_w")), "pid", "left").fillna(0, ["self_w"])
     per = s.groupBy("pid", "cluster_id").agg(
         F.max(F.when(F.col("to_cluster") == F.col("cluster_id"),
-                     F.try_divide(F.col("dist_sum"), F.col("n_c") - F.lit(self_w)))).alias("a"),
+                     F.try_divide(F.col("dist_sum"), F.col("n_c") - F.col("self_w")))).alias("a"),
         F.min(F.when(F.col("to_cluster") != F.col("cluster_id"), F.col("dist_sum") / F.col("n_c"))).alias("b"),
-        F.max(F.when(F.col("to_cluster") == F.col("cluster_id"), F.col("n_c"))).alias("n_own"),
     )
-    sil = F.when((F.col("n_own") <= self_w) | F.col("a").isNull() | F.col("b").isNull(), F.lit(0.0)) \
+    sil = F.when(F.col("a").isNull() | F.col("b").isNull(), F.lit(0.0)) \
         .when((F.col("a") == 0) & (F.col("b") == 0), F.lit(0.0)) \
         .otherwise((F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b")))
     per = per.withColumn("s", sil).join(dist.select("pid", "w"), "pid")

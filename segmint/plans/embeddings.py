@@ -17,7 +17,8 @@ DIM = 64
 
 def vectors(spark: SparkSession, folder: str, dim: int = DIM) -> DataFrame:
     """Embedding rows with a full-length, null-free vector."""
-    e = read_table(spark, folder, "embeddings")
+    # The vector arithmetic costs far more than reading, so it is spread over all cores.
+    e = read_table(spark, folder, "embeddings").repartition(spark.sparkContext.defaultParallelism)
     ok = F.col("embedding").isNotNull() & (F.size("embedding") == dim) & \
         ~F.exists("embedding", lambda x: x.isNull())
     return e.where(ok)

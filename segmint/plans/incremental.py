@@ -11,37 +11,30 @@ from segmint.plans import common as C
 from segmint.plans.members import _APPLY_SQL, _CHANGES_SQL
 from segmint.session import work_dir
 from segmint.sources.tables import FEATURES, read_table
-from segmint.streaming.sinks import overwrite_partitions, read_sink
-from segmint.streaming.store import MemberStore, bucket_of
+from segmint.streaming.sinks import read_sink
+from segmint.streaming.store import MemberStore
 
 
 class SegmentScorer:
-    """Member store plus a score table, updated run by run from new changes.
+    """Members with their segment, updated run by run from new changes.
 
     Each run takes the changes that arrived after the last processed
-    ``ingest_time`` (kept in a progress table), merges them into the member
-    store, rescores only the members they touched and rewrites only the
-    score buckets holding them.
+    ``ingest_time`` (kept in a progress table) and merges them into the member
+    store, which rescores only the members they touched.  The segment is part
+    of the member's row, so one write updates both.  A run that broke off is
+    simply repeated: changes that are in already change nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, protos):
         self.spark = spark
         self.path = path
-        self.store = MemberStore(spark, f"{path}/members")
-        self.protos = protos
-
-    def _score(self, members: DataFrame) -> DataFrame:
-        best = nearest_center(FEATURES, C.prototype_centers(self.protos))
-        names = F.create_map(*[x for pid, name, _ in self.protos for x in (F.lit(pid), F.lit(name))])
-        return members.where(valid_features()).select(
-            "shopper_id", best.getField("cluster_id").alias("profile_id"),
-            F.element_at(names, best.getField("cluster_id")).alias("segment_name"),
-            bucket_of("shopper_id", self.store.n).alias("bucket"))
+        best = nearest_center(FEATURES, C.prototype_centers(protos)).getField("cluster_id")
+        names = F.create_map(*[x for pid, name, _ in protos for x in (F.lit(pid), F.lit(name))])
+        self.store = MemberStore(spark, f"{path}/members", derived={
+            "segment": F.when(valid_features(), F.struct(best.alias("profile_id"), F.element_at(names, best).alias("segment_name")))})
 
     def initialise(self, current: DataFrame) -> None:
         self.store.initialise(current)
-        if read_sink(self.spark, f"{self.path}/scores") is None:
-            self._score(self.store.members()).write.partitionBy("bucket").parquet(f"{self.path}/scores")
 
     def last_processed(self):
         progress = read_sink(self.spark, f"{self.path}/progress")
@@ -53,22 +46,12 @@ class SegmentScorer:
         batch = changes.where(F.col("ingest_time") <= F.lit(through))
         if last is not None:
             batch = batch.where(F.col("ingest_time") > F.lit(last))
-        tag = str(through).replace(" ", "T").replace(":", "")
-        changed = self.store.merge(batch, f"run_{tag}")
-        touched = changed.select("shopper_id", bucket_of("shopper_id", self.store.n).alias("bucket"))
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        if buckets:
-            old = read_sink(self.spark, f"{self.path}/scores").where(F.col("bucket").isin(buckets))
-            kept = old.join(touched, ["shopper_id", "bucket"], "left_anti")
-            fresh = self._score(changed.where(~F.col("_deleted")))
-            stage = f"{self.path}/scores_stage/run_{tag}"
-            kept.unionByName(fresh.select(*kept.columns)).write.mode("overwrite").parquet(stage)
-            overwrite_partitions(self.spark.read.parquet(stage), f"{self.path}/scores", "bucket")
+        self.store.merge(batch, "run_" + str(through).replace(" ", "T").replace(":", ""))
         self.spark.createDataFrame([(through,)], "through timestamp").write.mode("append") \
             .parquet(f"{self.path}/progress")
 
     def scores(self) -> DataFrame:
-        return read_sink(self.spark, f"{self.path}/scores").select("shopper_id", "profile_id", "segment_name")
+        return self.store.state().where("not _deleted and segment is not null").select("shopper_id", "segment.*")
 
 
 def incremental_rescore(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:

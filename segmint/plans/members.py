@@ -13,7 +13,8 @@ from segmint.operators import members as M
 from segmint.operators.sequence import next_value, previous_value, salted_join
 from segmint.plans import common as C
 from segmint.plans import segments as S
-from segmint.session import work_dir
+from segmint.session import output_dir
+from segmint.streaming.sinks import read_sink
 from segmint.sources.tables import FEATURES, SHOPPER_COLUMNS, read_table
 
 AS_OF = "2026-01-01 00:00:00"
@@ -47,8 +48,8 @@ def applied(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_profile_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged member table, written as a new table version with the applied watermark."""
-    path = work_dir(spark, "apply_profile_changes")
+    """Merged member table with the last change applied; a rerun replaces both with the same rows."""
+    path = output_dir(spark, "apply_profile_changes", folder)
     applied(spark, folder).write.mode("overwrite").parquet(f"{path}/members")
     _raw_changes(spark, folder).agg(F.max("ingest_time").alias("applied_through")) \
         .write.mode("overwrite").parquet(f"{path}/progress")
@@ -85,12 +86,16 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_with_saved_centers(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the merged member table with centres read back from the saved model table."""
-    _, result, names = S.kmeans_from_profiles_fit(spark, folder)
-    path = work_dir(spark, "score_with_saved_centers")
-    result.centers_df(spark).withColumnRenamed("cluster_id", "profile_id").join(names, "profile_id") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{path}/model")
-    model = spark.read.parquet(f"{path}/model").orderBy("profile_id").collect()
+    """Score the merged member table with the centres that ``kmeans_from_profiles`` saved.
+
+    Only if it never ran on this folder is it run first.
+    """
+    path = output_dir(spark, "score_with_saved_centers", folder)
+    saved = read_sink(spark, S.profile_model(spark, folder))
+    if saved is None:
+        S.kmeans_from_profiles(spark, folder)
+        saved = spark.read.parquet(S.profile_model(spark, folder))
+    model = saved.orderBy("profile_id").collect()
     centers = [(int(r["profile_id"]), tuple(int(r[f]) for f in FEATURES)) for r in model]
     name_map = F.create_map(*[x for r in model for x in (F.lit(int(r["profile_id"])), F.lit(r["segment_name"]))])
     members = applied(spark, folder).where(valid_features())

@@ -16,7 +16,7 @@ from segmint.operators import kmeans as KM
 from segmint.operators import labels as L
 from segmint.operators import members as M
 from segmint.plans import common as C
-from segmint.session import work_dir
+from segmint.session import output_dir, work_dir
 from segmint.sources.tables import FEATURES
 
 K = 5
@@ -87,8 +87,10 @@ def fit_members(spark: SparkSession, folder: str, k: int = K, log: KM.PassLog |
 
 
 def save_model(spark: SparkSession, result: KM.KMeansResult, name: str) -> str:
-    """Write the final centres and the pass log of a fit as model tables."""
+    """Write the final centres, the passes and the outcome of a fit as model tables."""
     path = work_dir(spark, name)
+    spark.createDataFrame([(result.passes, result.converged)], "passes int, converged boolean") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{path}/outcome")
     result.centers_df(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/centers")
     result.passes_df(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/passes")
     return path
@@ -118,9 +120,12 @@ def label_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each final segment's label, centre and size, written as a table and read back."""
     _, _, assigned, named = _final(spark, folder)
     sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
-    return L.cluster_report(named, sizes, FEATURES)
+    path = output_dir(spark, "cluster_report", folder)
+    L.cluster_report(named, sizes, FEATURES).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).orderBy("label")
 
 
 def label_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,11 +227,15 @@ def kmeans_from_profiles_fit(spark: SparkSession, folder: str):
     return pts, result, names
 
 
+def profile_model(spark: SparkSession, folder: str) -> str:
+    """Where the centres refined from the analysts' prototypes are kept."""
+    return output_dir(spark, "kmeans_from_profiles", folder) + "/centers"
+
+
 def kmeans_from_profiles(spark: SparkSession, folder: str) -> DataFrame:
     pts, result, names = kmeans_from_profiles_fit(spark, folder)
-    path = work_dir(spark, "kmeans_from_profiles")
     result.centers_df(spark).withColumnRenamed("cluster_id", "profile_id").join(names, "profile_id") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{path}/centers")
+        .coalesce(1).write.mode("overwrite").parquet(profile_model(spark, folder))
     assigned = result.assign(pts, keep=["shopper_id"]).withColumnRenamed("cluster_id", "profile_id")
     return assigned.join(F.broadcast(names), "profile_id").select("shopper_id", "profile_id", "segment_name")
 
@@ -514,6 +523,9 @@ FROM fit_passes f JOIN assigned a USING (k) GROUP BY f.k, f.passes, f.converged"
 KMEANS_K_SWEEP_SQL = _k_sweep_sql()
 
 
+FILES_PER_LABEL = 64
+
+
 def export_segment_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the labelled points as CSV, one folder per label, and count lines per label.
 
@@ -522,8 +534,9 @@ def export_segment_files(spark: SparkSession, folder: str, out: str | None = Non
     """
     _, _, assigned, named = _final(spark, folder)
     lp = L.label_points(assigned, named, ["shopper_id", *FEATURES])
-    path = out or work_dir(spark, "export_segment_files")
-    lp.repartition("label").write.mode("overwrite").partitionBy("label").option("header", True).csv(path)
+    path = out or output_dir(spark, "export_segment_files", folder)
+    # Many members share a label, so each label is written as several files.
+    lp.repartition("label", F.pmod(F.xxhash64("shopper_id"), F.lit(FILES_PER_LABEL))).write.mode("overwrite").partitionBy("label").option("header", True).csv(path)
     back = spark.read.option("header", True).schema(
         "shopper_id bigint, age int, annual_income_k int, spending_score int, label string").csv(path)
     return back.groupBy("label").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -560,7 +573,7 @@ def kmeans_parallel_init(spark: SparkSession, folder: str, k: int = K, rounds: i
             if cost == 0:
                 break
             p = F.least(F.lit(1.0), F.lit(ell) * F.col("_w") * F.col("d2") / F.lit(float(cost)))
-            drawn = a.where(hash_unit(seed + 1 + r, "_id") < p * F.lit(2 ** 32)).select(*FEATURES).limit(100_000).collect()
+            drawn = a.where(hash_unit(seed + 1 + r, "_id") < p * F.lit(2 ** 32)).select(*FEATURES).collect()
             cands.extend(tuple(int(x[f]) for f in FEATURES) for x in drawn)
             cands = list(dict.fromkeys(cands))
         centers = list(enumerate(cands))
@@ -587,19 +600,16 @@ def kmeans_parallel_init(spark: SparkSession, folder: str, k: int = K, rounds: i
     return spark.createDataFrame(rows, "cluster_id int, age bigint, annual_income_k bigint, spending_score bigint")
 
 
-def sampled_kmeans(spark: SparkSession, folder: str, fraction: float = 0.1, min_rows: int = 10_000) -> DataFrame:
+def sampled_kmeans(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
     """Fit centres on a seeded hash sample of the points, then size them on all points.
 
-    The sample keeps about ``fraction`` of the points (all of them when that
-    is fewer than ``min_rows``); the fit is the usual truncated-mean k-means
+    The sample keeps about ``fraction`` of the points; the fit is the usual truncated-mean k-means
     from the hash-ordered initial centres of the sample.  Returns each
     centre with its size over every point.
     """
     from segmint.functions.hashing import hash_unit
     pts = C.points(spark, folder)
-    n = pts.count()
-    rate = 1.0 if n * fraction < min_rows else fraction
-    sample = pts.where(hash_unit(11, "shopper_id") < F.lit(int(rate * 2 ** 32)))
+    sample = pts.where(hash_unit(11, "shopper_id") < F.lit(int(fraction * 2 ** 32)))
     init = KM.centers_from_df(KM.sample_centers(sample, K, SEED, "shopper_id", FEATURES), FEATURES)
     result = KM.fit(sample, init, FEATURES, "truncate", TOL, MAX_ITER)
     sizes = result.assign(pts, keep=["shopper_id"]).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -63,7 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder for one job run under the shared checkpoint folder."""
     root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, "segmint-work", *parts, uuid.uuid4().hex[:12])
-    return path
+    return os.path.join(root, "segmint-work", *parts, uuid.uuid4().hex[:12])
+
+
+def output_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of a job's output tables for the input folder ``source``.
+
+    It is the same on every call, so a rerun replaces the output and other jobs
+    find it.
+    """
+    checkpoint_root(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return os.path.join(root, "segmint", job, f"{zlib.crc32(os.path.normpath(source).encode()):08x}")

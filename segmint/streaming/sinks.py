@@ -27,8 +27,11 @@ def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> Data
         reader = reader.schema(schema)
     try:
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        # A folder without data files is a table whose first write had no rows.
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def append_new(batch: DataFrame, path: str, keys: Sequence[str], batch_id,

@@ -17,16 +17,13 @@ batches or on their arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.operators.changes import PROFILE
 from segmint.sources.tables import SHOPPER_COLUMNS
-from segmint.functions.timeutil import utc_month
 from segmint.operators.changes import first_deliveries
-from segmint.streaming.sinks import append_new, overwrite_partitions, read_sink
-
-REPEAT_WINDOW_DAYS = 2
+from segmint.streaming.sinks import overwrite_partitions, read_sink
 
 N_BUCKETS = 64
 STATE_COLUMNS = [*SHOPPER_COLUMNS, "_t", "_cid", "_deleted", "_base"]
@@ -37,10 +34,12 @@ def bucket_of(col: str = "shopper_id", n: int = N_BUCKETS):
 
 
 class MemberStore:
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = N_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = N_BUCKETS, derived: dict[str, Column] | None = None):
+        """``derived`` columns are computed from a member's profile whenever it changes and kept in its row."""
         self.spark = spark
         self.path = path
         self.n = n_buckets
+        self.derived = derived or {}
 
     @property
     def table(self) -> str:
@@ -53,7 +52,7 @@ class MemberStore:
         rows = current.select(
             *SHOPPER_COLUMNS, F.col("updated_at").alias("_t"), F.lit(None).cast("bigint").alias("_cid"),
             F.lit(False).alias("_deleted"), F.lit(True).alias("_base"), bucket_of("shopper_id", self.n).alias("bucket"))
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(self.table)
+        rows.withColumns(self.derived).write.mode("overwrite").partitionBy("bucket").parquet(self.table)
 
     def state(self) -> DataFrame:
         return self.spark.read.parquet(self.table)
@@ -61,24 +60,9 @@ class MemberStore:
     def members(self) -> DataFrame:
         return self.state().where(~F.col("_deleted")).select(*SHOPPER_COLUMNS)
 
-    def fresh_changes(self, changes: DataFrame, tag: str) -> DataFrame:
-        """First deliveries of change_ids not merged before.
-
-        Applied change_ids are logged; a redelivery (up to two days after the
-        first delivery) finds its id in the log and is skipped, even when its
-        payload differs.
-        """
-        first = first_deliveries(changes).withColumn("ingest_month", utc_month("ingest_time"))
-        lo = first.agg(F.min("ingest_time")).collect()[0][0]
-        if lo is None:
-            return first.limit(0)
-        since = F.lit(lo) - F.expr(f"INTERVAL {REPEAT_WINDOW_DAYS} DAYS")
-        window = (F.col("ingest_month") >= utc_month(since)) & (F.col("ingest_time") >= since)
-        return append_new(first, f"{self.path}/applied_changes", ["change_id"], tag, "ingest_month", window)
-
     def merge(self, changes: DataFrame, tag: str) -> DataFrame:
         """Merge a batch of changes; returns the new rows of the touched members."""
-        changes = self.fresh_changes(changes, tag)
+        changes = first_deliveries(changes)
         payload = F.struct("event_time", "change_id", "op", *PROFILE, "mall_code")
         latest = changes.groupBy("shopper_id").agg(F.max(payload).alias("c")) \
             .withColumn("bucket", bucket_of("shopper_id", self.n))
@@ -106,12 +90,13 @@ class MemberStore:
             F.when(beats, c.getField("change_id")).otherwise(F.col("s._cid")).alias("_cid"),
             F.when(beats, ~upsert).otherwise(F.col("s._deleted")).alias("_deleted"),
             base.alias("_base"),
-            beats.alias("_changed"),
-        )
+            beats.alias("_changed"), *[F.col(f"s.{name}").alias(f"_old_{name}") for name in self.derived],
+        ).withColumns({name: F.when(F.col("_changed"), value).otherwise(F.col(f"_old_{name}"))
+                       for name, value in self.derived.items()})
         # A tombstone keeps the last live values of the member so that a later
         # upsert keeps its mall_code and joined_on, as the batch merge does.
         stage = f"{self.path}/stage/{tag}"
         new.write.mode("overwrite").parquet(stage)
         staged = self.spark.read.parquet(stage)
-        overwrite_partitions(staged.select(*STATE_COLUMNS, "bucket"), self.table, "bucket")
+        overwrite_partitions(staged.select(*STATE_COLUMNS, *self.derived, "bucket"), self.table, "bucket")
         return staged.where(F.col("_changed")).select(*STATE_COLUMNS)
