@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from segmint.llm import (
     decontamination, exact_dedup, language, line_templates, markov, near_dedup, packing, privacy, token_counts,
 )
+from segmint.llm.storage import bound_batches
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
