@@ -14,6 +14,8 @@
    ``5^d`` cells around the query's own cell is at least ``2s + 1`` away, so
    with ``d <= 3`` features that neighbourhood provably holds every neighbour
    (ties included).  The search is an equi-join on ``(level, cell)``.
+   A coarse cell may hold a large share of either side, so the rows of a
+   coarse level are spread over several keys per cell.
 3. **Rank.**  The candidates of one distinct query are ranked with
    ``row_number`` over ``(d2, train_id)``; each group is bounded by the cell
    volume, not by the data size.
@@ -39,6 +41,9 @@ from pyspark.sql import functions as F
 from segmint.operators.sequence import salted_join
 
 MAX_GRID_DIMENSIONS = 3
+# A cell of more than CELL_POINTS possible points is spread over several keys, MAX_SPREAD at most.
+CELL_POINTS = 4096
+MAX_SPREAD = 256
 
 
 def _sq(cols_a: Sequence[Column], cols_b: Sequence[Column]) -> Column:
@@ -119,6 +124,12 @@ def knn_distinct(query_points: DataFrame, train: DataFrame, k: int, features: Se
     sides = [x for x in sides if x < extent] + [max(extent, 1)]
     side_arr = F.array(*[F.lit(x) for x in sides])
     levels = F.explode(F.sequence(F.lit(0), F.lit(len(sides) - 1))).alias("_lvl")
+    spread = F.element_at(F.array(*[F.lit(min(MAX_SPREAD, -(-x ** len(features) // CELL_POINTS))) for x in sides]),
+                          F.col("_lvl") + 1)
+    every_part = F.explode(F.sequence(F.lit(0), spread - 1)).alias("_part")
+
+    def own_part(*of: str) -> Column:
+        return F.pmod(F.xxhash64(*of), spread).cast("int").alias("_part")
 
     def cells() -> list[Column]:
         side = F.element_at(side_arr, F.col("_lvl") + 1)
@@ -129,7 +140,8 @@ def knn_distinct(query_points: DataFrame, train: DataFrame, k: int, features: Se
     t_lv = tk.select("*", levels).select("*", *cells())
     counts = t_lv.groupBy(*group, "_lvl", *cell_cols).agg(F.count(F.lit(1)).alias("_cnt"))
     q_lv = query_points.select(*group, *features, levels).select("*", *cells())
-    with_counts = q_lv.join(counts, [*group, "_lvl", *cell_cols], "inner")
+    with_counts = q_lv.select("*", own_part(*features)).join(
+        counts.select("*", every_part), [*group, "_lvl", *cell_cols, "_part"], "inner")
     if group:
         need = totals.select(*group, F.least(F.col("_n"), F.lit(k)).alias("_need"))
         with_counts = with_counts.join(need, group, "inner")
@@ -155,9 +167,9 @@ def knn_distinct(query_points: DataFrame, train: DataFrame, k: int, features: Se
         gap2 = gap * gap if gap2 is None else gap2 + gap * gap
     reach_bound = (chosen_side - 1) * (chosen_side - 1) * len(features)
     probe = probe.where(gap2 <= reach_bound)
-    t_side = t_lv.select(*group, "_lvl", *cell_cols, "train_id", "label",
+    t_side = t_lv.select(*group, "_lvl", *cell_cols, own_part("train_id"), "train_id", "label",
                          *[F.col(f).alias(f"_t_{f}") for f in features])
-    cand = probe.join(t_side, [*group, "_lvl", *cell_cols], "inner")
+    cand = probe.select("*", every_part).join(t_side, [*group, "_lvl", *cell_cols, "_part"], "inner")
     d2 = _sq([F.col(f) for f in features], [F.col(f"_t_{f}") for f in features])
     w = Window.partitionBy(*group, *features).orderBy("_d2", "train_id")
     ranked = cand.select(*group, *features, "train_id", "label", d2.alias("_d2")) \

@@ -127,7 +127,7 @@ def segment_history(spark: SparkSession, folder: str) -> DataFrame:
                                   (F.col("op") == "upsert").alias("live"), *FEATURES))
     states = _segment_of(states, protos, "seg").withColumn("seg", F.when(F.col("live"), F.col("seg")))
     value = F.struct(F.col("live"), F.col("seg"))
-    bucket = F.date_trunc("month", F.col("t"))
+    bucket = F.date_trunc("hour", F.col("t"))
     prev = previous_value(states, "shopper_id", bucket, ["t", "cid"], value, "_prev")
     starts = prev.where(F.col("_prev").isNull() | ~F.col("_prev.v").eqNullSafe(value))
     nxt = next_value(starts, "shopper_id", bucket, ["t", "cid"], F.col("t"), "valid_to")
