@@ -73,20 +73,20 @@ def data_quality(shoppers: DataFrame) -> DataFrame:
     ).select("feature", "n_rows", "n_current", "n_null", "n_out_of_range", "min_value", "max_value")
 
 
-def latest_labels(labels: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each member's latest non-null analyst label, spelled as in the profile table.
+def latest_labels(labels: DataFrame, profiles: DataFrame, key: str = "shopper_id") -> DataFrame:
+    """The latest non-null analyst label of each ``key``, spelled as in the profile table.
 
     The name is trimmed and matched case-insensitively to any profile name;
-    a latest label that matches no profile leaves the member unlabelled.
+    a latest label that matches no profile leaves the key unlabelled.
     The profile table is a handful of rows and is broadcast.
     """
     latest = latest_per_key(
-        labels.where(F.col("segment_name").isNotNull()).select("shopper_id", "labelled_at", "segment_name"),
-        "shopper_id", ["labelled_at"], ["shopper_id", "labelled_at", "segment_name"],
+        labels.where(F.col("segment_name").isNotNull()).select(key, "labelled_at", "segment_name"),
+        key, ["labelled_at"], [key, "labelled_at", "segment_name"],
     )
     names = profiles.select(label_key("segment_name").alias("_k"), F.col("segment_name").alias("label"))
     return latest.join(F.broadcast(names), label_key(latest["segment_name"]) == F.col("_k"), "inner") \
-        .select("shopper_id", "label")
+        .select(key, "label")
 
 
 def labelled_points(shoppers: DataFrame, labels: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from segmint.functions.cleaning import valid_features
 from segmint.operators import knn as N
+from segmint.operators import members as M
 from segmint.operators import metrics as MT
 from segmint.operators.split import fold_of
 from segmint.plans import common as C
@@ -170,6 +171,25 @@ def knn_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def request_scoring_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How well scored requests agree with the segments that analysts gave them afterwards.
+
+    One row per label, and one with a null label over all requests that have
+    both a prediction and a judgement.
+    """
+    judged = M.latest_labels(read_table(spark, folder, "request_labels"), read_table(spark, folder, "segment_profiles"),
+                             key="request_id")
+    matched = knn_score_requests(spark, folder).join(judged.withColumnRenamed("label", "actual"), "request_id") \
+        .withColumn("correct", F.col("actual") == F.col("predicted"))
+    per = MT.per_class(matched)
+    counts = ["n_actual", "n_predicted", "n_correct"]
+    total = per.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    return per.unionByName(total.withColumn("label", F.lit(None).cast("string"))).select(
+        "label", *counts,
+        F.try_divide("n_correct", "n_predicted").cast("double").alias("precision"),
+        F.try_divide("n_correct", "n_actual").cast("double").alias("recall"))
+
+
 def approx_knn_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate scoring: neighbours searched in the 27 cells around the query's cell.
 
@@ -293,6 +313,18 @@ SELECT v.request_id, arg_max(label, (votes, label)) AS predicted,
   (SELECT sqrt(d2) FROM nb WHERE nb.request_id = v.request_id AND rk = 1) AS nearest_distance
 FROM v GROUP BY v.request_id"""
 
+REQUEST_SCORING_ACCURACY_SQL = f"""WITH scored AS ({KNN_SCORE_REQUESTS_SQL}),
+judged AS (SELECT request_id, arg_max(segment_name, labelled_at) AS name FROM request_labels
+  WHERE segment_name IS NOT NULL GROUP BY request_id),
+m AS (SELECT sp.segment_name AS actual, s.predicted FROM scored s JOIN judged j USING (request_id)
+  JOIN segment_profiles sp ON lower(regexp_replace(j.name, '^\\s+|\\s+$', '', 'g')) = lower(sp.segment_name)),
+c AS (SELECT label, sum(a)::BIGINT AS n_actual, sum(p)::BIGINT AS n_predicted, sum(c)::BIGINT AS n_correct FROM (
+  SELECT actual AS label, 1 AS a, 0 AS p, (actual = predicted)::INT AS c FROM m
+  UNION ALL SELECT predicted, 0, 1, 0 FROM m) GROUP BY label
+  UNION ALL SELECT NULL, count(*), count(*), count(*) FILTER (WHERE actual = predicted) FROM m)
+SELECT *, CASE WHEN n_predicted > 0 THEN n_correct / n_predicted END AS precision,
+  CASE WHEN n_actual > 0 THEN n_correct / n_actual END AS recall FROM c"""
+
 LOOKALIKE_AUDIENCE_SQL = C.MEMBER_BASE_SQL + ",\n" + C.LABELLED_SQL + """,
 seeds AS (SELECT * FROM labelled WHERE label = 'Premium Trendsetters'),
 cands AS (SELECT * FROM points WHERE shopper_id NOT IN (SELECT shopper_id FROM labelled)),
