@@ -59,6 +59,32 @@ def silhouette(assigned: DataFrame, features: Sequence[str], blocks: int | None
         (F.sum(F.col("s") * F.col("w")) / F.sum("w")).alias("silhouette"))
 
 
+def squared_silhouette(assigned: DataFrame, features: Sequence[str], weight: str) -> DataFrame:
+    """Mean silhouette on squared distances per cluster, and over all points (cluster_id null).
+
+    ``assigned`` has one row per distinct point, which stands for ``weight``
+    points.  The squared distances from x to all n points of a cluster sum to
+    n|x|^2 - 2 x.s + q, with s the sum of those points and q that of their
+    squared lengths, so no pair is ever formed.  Only these sums, one row per
+    cluster, reach the driver.
+    """
+    w = F.col(weight).cast("bigint")
+    length2 = sum((F.col(f).cast("bigint") * F.col(f) for f in features), F.lit(0).cast("bigint"))
+    clusters = assigned.groupBy("cluster_id").agg(
+        F.sum(w).alias("n"), F.sum(w * length2).alias("q"), *[F.sum(w * F.col(f)).alias(f"s_{f}") for f in features]).collect()
+    own, others = [F.lit(None).cast("double")] * 2, [F.lit(None).cast("double")] * 2
+    for c in clusters:
+        total = length2 * c["n"] - sum((F.col(f) * (2 * c[f"s_{f}"]) for f in features), F.lit(0)) + F.lit(c["q"])
+        inside = F.col("cluster_id") == c["cluster_id"]
+        own.append(F.when(inside, F.try_divide(total, F.lit(c["n"] - 1))).cast("double"))
+        others.append(F.when(~inside, total / F.lit(c["n"])).cast("double"))
+    a, b = F.coalesce(*own), F.least(*others)
+    value = F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
+    scored = assigned.select("cluster_id", w.alias("w"), F.when(a.isNotNull() & b.isNotNull(), value).otherwise(0.0).alias("s"))
+    return scored.rollup("cluster_id").agg(
+        F.sum("w").alias("size"), (F.sum(F.col("s") * F.col("w")) / F.sum("w")).alias("silhouette"))
+
+
 def _sums_left_right(left: DataFrame, right: DataFrame, f: list[str], blocks: int) -> DataFrame:
     lb = left.withColumn("bl", F.pmod(F.col("pid"), F.lit(blocks)).cast("int")) \
         .withColumn("br", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

@@ -424,6 +424,13 @@ def silhouette_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
     return silhouette(assigned, FEATURES).select("cluster_id", "size", "silhouette")
 
 
+def silhouette_by_cluster_at_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact silhouette of every segment on squared distances; the work is linear in the members."""
+    from segmint.operators.pairwise import squared_silhouette
+    points, result = fit_members(spark, folder)
+    return squared_silhouette(result.assign(KM.weighted_points(points, FEATURES), keep=[*FEATURES, "_w"]), FEATURES, "_w")
+
+
 def approx_silhouette(spark: SparkSession, folder: str, per_cluster: int = 2000) -> DataFrame:
     """Silhouette estimated against a seeded hash sample of each cluster.
 
@@ -440,12 +447,12 @@ def approx_silhouette(spark: SparkSession, folder: str, per_cluster: int = 2000)
     return silhouette(assigned, FEATURES, reference=ref).select("cluster_id", "size", "silhouette")
 
 
-SILHOUETTE_BY_CLUSTER_SQL = _FIT + """,
+_SILHOUETTE_SQL = """,
 lp AS (SELECT p.shopper_id, p.age, p.annual_income_k, p.spending_score, a.cluster_id FROM points p JOIN assigned a USING (shopper_id)),
 wp AS (SELECT cluster_id, age, annual_income_k, spending_score, count(*) AS n FROM lp GROUP BY ALL),
 sz AS (SELECT cluster_id, sum(n) AS n_c FROM wp GROUP BY cluster_id),
 ds AS (SELECT p.cluster_id, p.age, p.annual_income_k, p.spending_score, p.n AS w, q.cluster_id AS to_c,
-  sum(q.n * sqrt((p.age - q.age) * (p.age - q.age) + (p.annual_income_k - q.annual_income_k) * (p.annual_income_k - q.annual_income_k)
+  sum(q.n * {root}((p.age - q.age) * (p.age - q.age) + (p.annual_income_k - q.annual_income_k) * (p.annual_income_k - q.annual_income_k)
     + (p.spending_score - q.spending_score) * (p.spending_score - q.spending_score))) AS s
   FROM wp p CROSS JOIN wp q GROUP BY ALL),
 ab AS (SELECT d.cluster_id, d.age, d.annual_income_k, d.spending_score, d.w,
@@ -457,6 +464,9 @@ sv AS (SELECT *, CASE WHEN n_own <= 1 OR a IS NULL OR b IS NULL THEN 0.0 WHEN a
   ELSE (b - a) / greatest(a, b) END AS s FROM ab)
 SELECT cluster_id, sum(w)::BIGINT AS size, sum(s * w) / sum(w) AS silhouette FROM sv GROUP BY ROLLUP (cluster_id)"""
 
+SILHOUETTE_BY_CLUSTER_SQL = _FIT + _SILHOUETTE_SQL.format(root="sqrt")
+SILHOUETTE_BY_CLUSTER_AT_SCALE_SQL = _FIT + _SILHOUETTE_SQL.format(root="")
+
 
 def _clusters_with_labels(spark: SparkSession, folder: str) -> DataFrame:
     _, _, assigned, _ = _final(spark, folder)

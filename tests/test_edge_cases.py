@@ -64,6 +64,24 @@ def test_centre_tie_goes_to_lower_id(spark):
     assert KM.assign(pts, [(0, (0, 0, 0)), (1, (2, 0, 0))], XYZ).collect()[0].cluster_id == 0
 
 
+def test_single_member_cluster_has_no_silhouette(spark):
+    from segmint.operators.pairwise import squared_silhouette
+
+    pts = spark.createDataFrame([(0, 0, 0, 0, 2), (1, 9, 0, 0, 1)], "cluster_id int, x int, y int, z int, w bigint")
+    got = {r.cluster_id: (r["size"], r.silhouette) for r in squared_silhouette(pts, XYZ, "w").collect()}
+    assert got == {0: (2, 1.0), 1: (1, 0.0), None: (3, pytest.approx(2 / 3))}
+
+
+def test_far_queries_find_their_neighbours_in_coarse_cells(spark):
+    rng = random.Random(5)
+    train = spark.createDataFrame([(i, *(rng.randrange(40) for _ in XYZ), "AB"[i % 2]) for i in range(400)],
+                                  "train_id bigint, x int, y int, z int, label string")
+    query = spark.createDataFrame([(i, *(rng.randrange(0, 900, 90) for _ in XYZ)) for i in range(60)],
+                                  "query_id bigint, x int, y int, z int")
+    got = {(r.query_id, r["rank"], r.train_id) for r in N.knn_join(query, train, 3, XYZ).collect()}
+    assert got == {(r.query_id, r["rank"], r.train_id) for r in N.brute_force_neighbors(query, train, 3, XYZ).collect()}
+
+
 def test_neighbour_tie_goes_to_lower_id(spark):
     train = spark.createDataFrame([(i, 5, 5, 5, "A") for i in (4, 2, 3, 1)],
                                   "train_id bigint, x int, y int, z int, label string")
