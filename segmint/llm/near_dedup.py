@@ -4,8 +4,10 @@
    is cut into bins and each bin keeps its least hash; an empty bin borrows
    from the first filled one in an order of its own (optimal densification).
 2. Bands of the signature put likely neighbours into buckets.  A bucket links
-   all members to its least one, so it makes one pair per member.
-3. These stars join documents into families.  Inside a family the shingle sets
+   its members to its least one, so it makes one pair per member.  Where that
+   one is too unlike some of them, all members of the bucket are linked among
+   themselves.
+3. These links join documents into families.  Inside a family the shingle sets
    themselves are compared, which finds every link, also between documents
    that were never a pair in step 2.
 """
@@ -27,6 +29,7 @@ BANDS, ROWS = 48, 6
 BINS = BANDS * ROWS
 FAMILY_SHARE = 0.55
 BLOCK_SHINGLES = 2_000_000
+BLOCK_MEMBERS = 10_000
 BROADCAST_ROWS = 2_000_000
 
 
@@ -97,8 +100,8 @@ def signatures(docs: DataFrame, words: int, text: str, key: str) -> DataFrame:
         sketch, f"id {kind}, n_shingles long, a long, b long, bands array<long>, sketch binary")
 
 
-def _alike(pairs: DataFrame) -> DataFrame:
-    """Pairs whose signatures agree in at least ``FAMILY_SHARE`` of the bins.
+def _compared(pairs: DataFrame) -> DataFrame:
+    """``u, v, near``: whether the signatures of a pair agree in at least ``FAMILY_SHARE`` of the bins.
 
     Far below any accepted similarity, so this only parts chance meetings.
     """
@@ -106,10 +109,67 @@ def _alike(pairs: DataFrame) -> DataFrame:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(x.as_py() for x in batch.column(i)), np.uint8).reshape(-1, BINS) for i in (2, 3))
             near = (left == right).mean(axis=1) >= FAMILY_SHARE
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["u", "v"]).filter(pa.array(near))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(near)], names=["u", "v", "near"])
 
     kind = pairs.schema["u"].dataType.simpleString()
-    return pairs.mapInArrow(compare, f"u {kind}, v {kind}")
+    return pairs.mapInArrow(compare, f"u {kind}, v {kind}, near boolean")
+
+
+def link_sketches(sketches: np.ndarray) -> np.ndarray:
+    """Component number of every row, where rows that agree in at least ``FAMILY_SHARE`` of the bins are linked."""
+    component = np.full(len(sketches), -1)
+    left, rest = np.arange(len(sketches)), sketches
+    for seed in range(len(sketches)):
+        if component[seed] >= 0:
+            continue
+        component[seed], todo = seed, [seed]
+        while todo and len(left):
+            near = np.count_nonzero(rest == sketches[todo.pop()], axis=1) >= FAMILY_SHARE * BINS
+            hit = left[near]
+            hit = hit[component[hit] < 0]
+            component[hit] = seed
+            todo.extend(hit.tolist())
+            free = component[left] < 0
+            if 4 * np.count_nonzero(free) <= 3 * len(left):
+                left, rest = left[free], rest[free]
+    return component
+
+
+def _linked_members(members: DataFrame) -> DataFrame:
+    """Edges ``u, v`` that hold each block's components together; rows have ``block, id, sketch``, sorted by block."""
+    def link(batches):
+        block, ids, sketches = None, [], []
+
+        def finish():
+            if len(ids) > 1:
+                roots = link_sketches(np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, BINS))
+                other = np.flatnonzero(roots != np.arange(len(roots)))
+                taken = pa.array(ids, kind)
+                yield pa.RecordBatch.from_arrays(
+                    [taken.take(pa.array(other)), taken.take(pa.array(roots[other]))], names=["u", "v"])
+
+        for batch in batches:
+            kind = batch.column(1).type
+            for b, i, s in zip(*(column.to_pylist() for column in batch.columns)):
+                if b != block:
+                    yield from finish()
+                    block, ids, sketches = b, [], []
+                ids.append(i)
+                sketches.append(s)
+        yield from finish()
+
+    kind = members.schema["id"].dataType.simpleString()
+    return members.mapInArrow(link, f"u {kind}, v {kind}")
+
+
+def _in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """``id, block`` such that any two members of a group meet in one block; ``blocks`` is the number a group is cut into.
+
+    A group of several blocks is compared block against block, each pair of blocks in one place.
+    """
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    return (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("id", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("block")))
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -192,21 +252,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     reps = full.join(classes, "id", "left_anti")
     # Dealt by band once, for the least member and for the pairs; a large family spreads over the keys of all bands.
     rows = reps.select("id", F.explode("bands").alias("band")).repartition("band")
-    hubs = rows.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    pairs = rows.join(hubs, "band").where("id != hub").select(F.col("hub").alias("u"), F.col("id").alias("v")).distinct()
+    hubs = rows.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    buckets = materialise(rows.join(hubs, "band"), "buckets")
+    pairs = buckets.where("id != hub").select(F.col("hub").alias("u"), F.col("id").alias("v")).distinct()
     pairs = (pairs.join(reps.select(F.col("id").alias("u"), F.col("sketch").alias("left")), "u")
              .join(reps.select(F.col("id").alias("v"), F.col("sketch").alias("right")), "v").select("u", "v", "left", "right"))
-    stars = connected_components(_alike(pairs))
+    compared = materialise(_compared(pairs), "compared")
+    # A hub unlike some members says nothing about how these resemble each other or the rest.
+    unlike = compared.where("not near").select(F.col("u").alias("hub"), F.col("v").alias("id"))
+    mixed = buckets.where("n > 2").join(unlike, ["hub", "id"], "left_semi").select("band").distinct()
+    met = _in_blocks(buckets.join(mixed, "band", "left_semi").withColumn("blocks", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")), "band")
+    met = met.join(reps.select("id", "sketch"), "id").select("block", "id", "sketch").repartition("block").sortWithinPartitions("block", "id")
+    stars = connected_components(compared.where("near").select("u", "v").unionByName(_linked_members(met)))
     members = stars.select(F.col("node").alias("id"), F.col("root").alias("family")).unionByName(
         stars.select(F.col("root").alias("id"), F.col("root").alias("family")).distinct())
     sized = members.join(reps.select("id", "n_shingles"), "id")
     blocks = sized.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    # A family of several blocks is compared block against block, each pair of blocks in one place.
-    placed = materialise(sized.join(blocks, "family").withColumn("own", own)
-                         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                         .select("id", F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")).alias("block")),
-                         "families")
+    placed = materialise(_in_blocks(sized.join(blocks, "family"), "family"), "families")
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     few = placed.count() <= BROADCAST_ROWS
     texts = source.join(F.broadcast(placed) if few else placed, "id").select("block", "id", "text").repartition("block").sortWithinPartitions("block", "id")

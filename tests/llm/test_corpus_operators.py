@@ -138,6 +138,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_dedup.near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_near_copies_among_half_alike_documents(spark):
+    """Every bucket that the two copies share begins with a document that is only half like them."""
+    rng = random.Random(14)
+    parts = [sentence(rng, 12) for _ in range(40)]
+    texts = [" ".join(p if i in own else sentence(rng, 12) for i, p in enumerate(parts))
+             for own in (set(rng.sample(range(40), 25)) for _ in range(2500))]
+    texts += [" ".join(parts), " ".join(parts[:37] + [sentence(rng, 36)])]
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs(spark, texts), words=2).collect()}
+    assert got == {i: min(i, 2500) for i in range(2502)}
+
+
 def test_personal_data_by_form():
     text = "me@ex.org, 10.0.0.255 300.1.1.1 card 4111-1111 1111 1111 or 4111111111111112, +49 (30) 1234567 a@b"
     found = [(kind, text[a:b]) for kind, a, b in privacy.personal_spans(text)]
