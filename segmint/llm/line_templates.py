@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from segmint.llm.storage import materialise
 
 FIELD = "<*>"
+# A token in fewer of its template's documents is the value of a field.
+CONSTANT_SHARE = 0.5
 # A token that holds a digit; the look-behind and possessive parts keep the search linear.
 NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
@@ -50,13 +52,17 @@ def recurring_lines(docs: DataFrame, depth: int, min_tokens: int, min_docs: int,
                .dropDuplicates(["h"]))
     tokens = materialise(content.join(open_lines, "h").select(
         "h", "leaf", "docs", F.posexplode(F.split("line", " ")).alias("place", "token")), "line-tokens")
-    constant = (tokens.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("seen"))
-                .where(F.col("seen") >= min_docs).drop("seen"))
-    shaped = (tokens.where(F.col("token") != FIELD).join(constant, ["leaf", "place", "token"])
-              .groupBy("h").agg(F.sum(F.xxhash64("place", "token").cast("decimal(38,0)")).alias("template"),
-                                F.count(F.lit(1)).alias("constant")))
-    sized = tokens.groupBy("h").agg(F.first("leaf").alias("leaf"), F.first("docs").alias("docs"), F.count(F.lit(1)).alias("tokens"))
-    matched = shaped.join(sized, "h").where(F.col("constant") >= min_constant * F.col("tokens"))
+    common = (tokens.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("seen"))
+              .where(F.col("seen") >= min_docs))
+    shaped = (tokens.where(F.col("token") != FIELD).join(common, ["leaf", "place", "token"])
+              .groupBy("h").agg(F.collect_list(F.struct("seen", F.xxhash64("place", "token").alias("part"))).alias("parts")))
+    sized = tokens.groupBy("h").agg(F.first("leaf").alias("leaf"), F.first("docs").alias("docs"),
+                                    F.ceil(min_constant * F.count(F.lit(1))).cast("int").alias("least"))
+    # A template's constant tokens stand in all of its documents, so the rarest of the ``least`` most common ones tells their number.
+    matched = (shaped.join(sized, "h").where(F.size("parts") >= F.col("least"))
+               .withColumn("group", F.get(F.sort_array(F.transform("parts", lambda p: p["seen"]), asc=False), F.greatest(F.col("least"), F.lit(1)) - 1))
+               .withColumn("constant", F.filter("parts", lambda p: p["seen"] >= CONSTANT_SHARE * F.col("group")))
+               .select("h", "leaf", "docs", F.xxhash64(F.sort_array(F.transform("constant", lambda p: p["part"]))).alias("template")))
     recurring = matched.groupBy("leaf", "template").agg(F.sum("docs").alias("all")).where(F.col("all") >= min_docs)
     return plain.unionByName(matched.join(recurring, ["leaf", "template"]).select("h")).distinct()
 

@@ -217,6 +217,14 @@ def test_recurring_templates_are_dropped(spark):
     assert line_templates.drop_recurring_lines(docs(spark, [])).count() == 0
 
 
+def test_common_field_values_stay_fields(spark):
+    rng = random.Random(15)
+    names, towns = sentence(rng, 60).split(), sentence(rng, 60).split()
+    texts = [f"{sentence(rng, 9)}\nthis page was last changed by {rng.choice(names)} in {rng.choice(towns)} near the old mill" for _ in range(1500)]
+    got = line_templates.drop_recurring_lines(docs(spark, texts)).collect()
+    assert all(r.text == texts[r.doc_id].split("\n")[0] for r in got)
+
+
 def test_benchmark_items_are_found_copied_and_reworded(spark):
     rng = random.Random(9)
     items = [sentence(rng, 30) for _ in range(5)]
