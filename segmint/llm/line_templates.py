@@ -38,11 +38,11 @@ def _leaf(line: Column, depth: int) -> Column:
 
 def recurring_lines(docs: DataFrame, depth: int, min_tokens: int, min_docs: int, min_constant: float,
                     text: str = "text") -> DataFrame:
-    """Hashes ``h`` of all (generalised) lines whose template stands in at least ``min_docs`` documents."""
-    distinct = (docs.select(F.explode(F.array_distinct(_lines(F.col(text)))).alias("line"))
+    """Hashes ``h`` of all (generalised) lines whose template stands in at least ``min_docs`` documents of different text."""
+    distinct = (docs.select(F.xxhash64(text).alias("copy"), F.explode(F.array_distinct(_lines(F.col(text)))).alias("line"))
                 .where(_tokens(F.col("line")) >= min_tokens))
-    counted = materialise(distinct.select(F.xxhash64("line").alias("h"), _leaf(F.col("line"), depth).alias("leaf"))
-                          .groupBy("h", "leaf").agg(F.count(F.lit(1)).alias("docs")), "lines")
+    counted = materialise(distinct.select(F.xxhash64("line").alias("h"), _leaf(F.col("line"), depth).alias("leaf"), "copy")
+                          .distinct().groupBy("h", "leaf").agg(F.count(F.lit(1)).alias("docs")), "lines")
     plain = counted.where(F.col("docs") >= min_docs).select("h")
     # Only leaves with several different lines can hold a variable field.
     leaves = counted.groupBy("leaf").agg(F.count(F.lit(1)).alias("lines"), F.sum("docs").alias("all")).where(
@@ -74,8 +74,8 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 4, min_tokens: int = 5, m
     ``depth`` leading tokens and the number of tokens lead to a leaf;
     a template must keep at least ``min_constant`` of its tokens constant.
     Lines of fewer than ``min_tokens`` tokens always stay.  A null text stays
-    null; repeated rows count as documents of their own.  Copies of whole
-    documents make all their lines recur, so drop those first.
+    null.  Documents of the same text count as one when lines are judged, and
+    all of them are returned.
     """
     recurring = materialise(recurring_lines(docs, depth, min_tokens, min_docs, min_constant, text), "recurring-lines")
     held = (docs.select(F.col(key).alias("_key"), F.explode(F.array_distinct(F.transform(_lines(F.col(text)), lambda line: F.xxhash64(line)))).alias("h"))

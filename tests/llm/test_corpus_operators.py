@@ -225,6 +225,13 @@ def test_common_field_values_stay_fields(spark):
     assert all(r.text == texts[r.doc_id].split("\n")[0] for r in got)
 
 
+def test_copies_of_a_text_keep_their_lines(spark):
+    rng = random.Random(16)
+    texts = ["\n".join(sentence(rng, 9) for _ in range(4))] * 5
+    got = line_templates.drop_recurring_lines(docs(spark, texts)).collect()
+    assert [(r.text, r.lines_dropped) for r in got] == [(t, 0) for t in texts]
+
+
 def test_benchmark_items_are_found_copied_and_reworded(spark):
     rng = random.Random(9)
     items = [sentence(rng, 30) for _ in range(5)]
