@@ -248,6 +248,14 @@ def test_benchmark_items_are_found_copied_and_reworded(spark):
     assert decontamination.find_leaks(docs(spark, []), benchmark).count() == 0
 
 
+def test_copies_of_long_benchmark_items_are_found(spark):
+    rng = random.Random(17)
+    items = [sentence(rng, 600) for _ in range(30)]
+    texts = [f"{sentence(rng, 60 + i)} {item} {sentence(rng, 40)}" for i, item in enumerate(items)] + [sentence(rng, 300) for _ in range(20)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs(spark, texts), benchmark).collect()} == {(i, i) for i in range(30)}
+
+
 def test_longest_common_subsequence():
     rng = random.Random(10)
     for _ in range(200):
