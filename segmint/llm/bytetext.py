@@ -1,13 +1,14 @@
 """Vectorised access to the words of an Arrow text column.
 
-Words are maximal runs of bytes other than ASCII white space, with A-Z
-lower-cased.  They are hashed straight from the column's UTF-8 buffer, so no
-Python string is made per word, and long texts pass through in bounded pieces.
+Words are maximal runs of bytes other than separators (ASCII white space unless
+told otherwise), with A-Z lower-cased.  They are hashed straight from the
+column's UTF-8 buffer, so no Python string is made per word, and long texts
+pass through in bounded pieces.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+import hashlib
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+LONG_WORD = 512
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -32,14 +33,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-
-
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(n, _BASE), np.full(n, _INVERSE)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+def separators(kept: str) -> np.ndarray:
+    """Separator table for words made of the ASCII characters in ``kept`` and of all others beyond ASCII."""
+    table = np.arange(256) < 128
+    table[[ord(c) for c in kept]] = False
+    return table
 
 
 def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,48 +53,69 @@ def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def range_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte range ``data[first:last + 1]``, from running sums over the whole of ``data``."""
-    up, down = _powers(max(STEP, 1 << int(len(data) - 1).bit_length()))
-    term = _BYTE[data] * up[: len(data)]
-    total = np.cumsum(term)
-    return mix((total[last] - total[first] + term[first]) * down[first])
+    """64-bit hash of each byte range ``data[first:last + 1]``.
 
-
-def _window_end(data: np.ndarray, offsets: np.ndarray, pos: int, step: int) -> int:
-    """End of the next window: a text's start or just after white space, so that no word is cut."""
+    Ranges are read eight bytes at a time, all side by side, and each step is
+    mixed before the next, so regular texts don't cancel out.  The few
+    ranges beyond ``LONG_WORD`` bytes are digested one by one.
+    """
+    size = last - first + 1
+    eight = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    out = mix((eight[first] & _FIRST_BYTES[np.minimum(size, 8)]) ^ size.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    at, done = np.flatnonzero((size > 8) & (size <= LONG_WORD)), 8
+    while len(at):
+        out[at] = mix(out[at] ^ (eight[first[at] + done] & _FIRST_BYTES[np.minimum(size[at] - done, 8)]))
+        done += 8
+        at = at[size[at] > done]
+    for i in np.flatnonzero(size > LONG_WORD):
+        digest = hashlib.blake2b(data[first[i]: last[i] + 1], digest_size=8).digest()
+        out[i] = int.from_bytes(digest, "little")
+    return out
+
+
+def _window_end(data: np.ndarray, offsets: np.ndarray, pos: int, step: int, between: np.ndarray) -> int:
+    """End of the next window: a text's start or just after a separator, so that no word is cut."""
     end = pos + step
     if end >= len(data):
         return len(data)
-    space = np.flatnonzero(_SPACE[data[pos:end]])
+    space = np.flatnonzero(between[data[pos:end]])
     border = int(offsets[np.searchsorted(offsets, end, "right") - 1])
     best = max(border, pos + int(space[-1]) + 1 if len(space) else pos)
-    return best if best > pos else _window_end(data, offsets, pos, 2 * step)
+    return best if best > pos else _window_end(data, offsets, pos, 2 * step, between)
 
 
-def word_hashes(texts: pa.Array, step: int = STEP) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hash of every word, in order, and each text's first position among them.
+def word_windows(texts: pa.Array, step: int = STEP, between: np.ndarray = _SPACE):
+    """Yield windows of the column's bytes, lower-cased, that cut no word: ``(bytes, first, last, position)``.
 
-    Returns ``(hashes, starts)``; text ``i`` has ``hashes[starts[i]:starts[i + 1]]``.
+    ``first`` and ``last`` are the ends of every word in ``bytes``, which begins
+    at ``position`` in the column.
     """
     data, offsets = column_bytes(texts)
-    hashes, firsts, pos = [], [], 0
+    pos = 0
     while pos < len(data):
-        end = _window_end(data, offsets, pos, step)
+        end = _window_end(data, offsets, pos, step, between)
         part = data[pos:end]
-        word = ~_SPACE[part]
+        word = ~between[part]
         inner = offsets[np.searchsorted(offsets, pos): np.searchsorted(offsets, end)] - pos
         begins = word.copy()
         begins[1:] &= ~word[:-1]
         begins[inner] = word[inner]
         ends = word.copy()
         ends[:-1] &= ~word[1:] | begins[1:]
-        first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-        hashes.append(range_hashes(_LOWER[part], first, last))
-        firsts.append(first + pos)
+        yield _LOWER[part], np.flatnonzero(begins), np.flatnonzero(ends), pos
         pos = end
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(firsts), offsets)
+
+
+def word_hashes(texts: pa.Array, step: int = STEP, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hash of every word, in order, and each text's first position among them.
+
+    Returns ``(hashes, starts)``; text ``i`` has ``hashes[starts[i]:starts[i + 1]]``.
+    """
+    hashes, firsts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for data, first, last, pos in word_windows(texts, step, between):
+        hashes.append(range_hashes(data, first, last))
+        firsts.append(first + pos)
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(firsts), column_bytes(texts)[1])
 
 
 def slices(texts: pa.Array, max_bytes: int):

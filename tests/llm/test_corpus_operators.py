@@ -54,6 +54,16 @@ def test_word_hashes_follow_the_words():
     assert len(pairs) == len({h for h, _ in pairs}) == len({w for _, w in pairs})
 
 
+def test_regular_words_have_hashes_of_their_own():
+    """Words whose letters alternate by the parity of a counter's bits, which cancel out in sums of powers."""
+    parity = [i.bit_count() & 1 for i in range(1024)]
+    texts = ["".join(letters[p] for p in parity[:n]) for letters in ("ab", "ba") for n in (400, 1024)]
+    texts += ["abcdefg", "abcdefg\x0f", "abcdefgh\0", "abcdefgh\0\0"]
+    assert len(set(word_hashes(pa.array(texts))[0].tolist())) == len(texts)
+    encoder = PieceEncoder(tokenizer_text(TOKENIZER))
+    assert encoder.lengths(pa.array(texts)).tolist() == [len(encoder.tokenizer.encode(t).ids) for t in texts]
+
+
 def test_pieces_encode_to_the_tokens_of_the_whole_text():
     rng = random.Random(2)
     texts = ODD_TEXTS + ["".join(rng.choices(" \n\t.,aBé1 　日<|>'s\r", k=60)) for _ in range(2000)]
