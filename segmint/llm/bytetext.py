@@ -129,3 +129,21 @@ def slices(texts: pa.Array, max_bytes: int):
         total += n
     if len(sizes) > first:
         yield first, len(sizes)
+
+
+class Terms:
+    """Numbers the words of a fixed list; a small table sorts out most other words first."""
+
+    def __init__(self, words: np.ndarray):
+        self.words = np.unique(words)
+        self.maybe = np.zeros(1 << 20, dtype=bool)
+        self.maybe[self.words & np.uint64((1 << 20) - 1)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of listed words in ``hashes``, and their numbers."""
+        if not len(self.words):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.flatnonzero(self.maybe[hashes & np.uint64((1 << 20) - 1)])
+        number = np.minimum(np.searchsorted(self.words, hashes[at]), len(self.words) - 1)
+        same = self.words[number] == hashes[at]
+        return at[same], number[same]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.llm import (
-    decontamination, exact_dedup, language, line_templates, markov, near_dedup, packing, privacy, token_counts,
+    decontamination, divergence, exact_dedup, language, line_templates, markov, near_dedup, packing, privacy, search, token_counts,
 )
 from segmint.llm.storage import bound_batches
 
@@ -87,3 +87,13 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that stand in documents, copied or reworded."""
     return decontamination.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that set each one off."""
+    return divergence.source_divergence(documents(spark, folder))
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
