@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.llm import (
-    decontamination, divergence, exact_dedup, language, line_templates, markov, near_dedup, packing, privacy, search, token_counts,
+    decontamination, divergence, exact_dedup, jaccard_join, language, line_templates, markov, near_dedup, packing, privacy,
+    search, token_counts,
 )
 from segmint.llm.storage import bound_batches
 
@@ -89,6 +90,11 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their runs of three words."""
+    return jaccard_join.jaccard_components(documents(spark, folder), words=3, percent=90)
+
+
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language are apart in their words, and the words that set each one off."""
     return divergence.source_divergence(documents(spark, folder))
