@@ -51,13 +51,13 @@ def sample_centers(points: DataFrame, k: int, seed: int = 35, id_col: str = "sho
     """K distinct points as repeatable initial centres.
 
     For each distinct feature tuple keep its lowest id, order by
-    ``(md5('<seed>:<id>'), id)`` and take the first ``k``; the 0-based
+    ``(md5('<seed>:<id>'), id)``, then by the features, and take the first ``k``; the 0-based
     position is the cluster_id.  Planned as a partial aggregate followed by a
     top-k (``TakeOrderedAndProject``), never a full sort.
     """
     firsts = points.groupBy(*features).agg(F.min(id_col).alias(id_col))
     top = firsts.select(id_col, *features, seeded_md5(seed, id_col).alias("_h")) \
-        .orderBy("_h", id_col).limit(k)
+        .orderBy("_h", id_col, *features).limit(k)
     rows = top.collect()
     if check and len(rows) < k:
         raise TooFewPointsError(f"only {len(rows)} distinct points for {k} clusters")

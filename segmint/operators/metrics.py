@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+MATCHES_PER_CHUNK = 100_000
+
+
 def _both_labels(matched: DataFrame, correct: Column) -> DataFrame:
     """Each row once under its actual and once under its predicted label, from one pass over ``matched``."""
     sides = F.array(F.struct(F.col("actual").alias("label"), F.lit(1).alias("a"), F.lit(0).alias("p"), correct.alias("c")),
@@ -94,8 +97,7 @@ def feature_matches(query_rows: DataFrame, features: Sequence[str]) -> DataFrame
     pairs.  Rather than emitting the pairs per hot tuple in one task, the
     pair table is built from per-tuple label counts: for each tuple the
     (actual, predicted) combinations with multiplicity
-    ``n_actual(label_a) * n_predicted(label_p)``, then expanded with
-    ``explode(sequence(...))``, whose work spreads with the output.
+    ``n_actual(label_a) * n_predicted(label_p)``.
     """
     f = list(features)
     a = query_rows.groupBy(*f, "actual").agg(F.count(F.lit(1)).alias("_na"))
@@ -103,9 +105,18 @@ def feature_matches(query_rows: DataFrame, features: Sequence[str]) -> DataFrame
     return a.join(p, f, "inner").withColumn("_m", F.col("_na") * F.col("_np"))
 
 
-def feature_match_rows(query_rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    combos = feature_matches(query_rows, features)
-    out = combos.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_m").cast("int"))))
+def feature_match_rows(query_rows: DataFrame, features: Sequence[str], chunk: int = MATCHES_PER_CHUNK) -> DataFrame:
+    """One row per match.
+
+    The matches of a large group are numbered in chunks, and the chunks are
+    dealt over all tasks before their rows are written out, so neither one
+    task nor one array holds a whole group.
+    """
+    spark = query_rows.sparkSession
+    chunks = feature_matches(query_rows, features).withColumn("_at", F.explode(F.sequence(F.lit(0), F.col("_m") - 1, F.lit(chunk))))
+    # A given number of partitions keeps the few small rows from being put together again.
+    dealt = chunks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *features, "actual", "predicted", "_at")
+    out = dealt.withColumn("_i", F.explode(F.sequence(F.lit(1), F.least(F.lit(chunk), F.col("_m") - F.col("_at")))))
     return out.select(*features, "actual", "predicted", (F.col("actual") == F.col("predicted")).alias("correct"))
 
 

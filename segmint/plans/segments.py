@@ -286,7 +286,7 @@ def kmeans_sql(src: str, id_col: str, features: list[str], k: int | None = None,
         part = f"PARTITION BY {group} " if group else ""
         out.append(
             f"c0 AS MATERIALIZED (SELECT * FROM (SELECT {gsel}(row_number() OVER ({part}ORDER BY "
-            f"md5('{seed}:' || min_id::VARCHAR), min_id) - 1)::INTEGER AS cluster_id, "
+            f"md5('{seed}:' || min_id::VARCHAR), min_id, {fl}) - 1)::INTEGER AS cluster_id, "
             + ", ".join(f"{x}::BIGINT AS {x}" for x in f)
             + f" FROM w) WHERE cluster_id < {k})")
     else:

@@ -208,3 +208,13 @@ def test_order_table_segments_have_the_known_sizes(spark):
     from segmint.plans import rfm
     got = {r.cluster_id: r.size for r in rfm.rfm_segment_report(spark, data_dir("sf0.001")).collect()}
     assert got == {0: 28, 1: 24, 2: 33, 3: 42, 4: 23}
+
+
+def test_matches_of_a_large_group_are_written_in_chunks(spark):
+    """A group of 3 * 10^9 matches is only numbered; a small one is written out and compared."""
+    rows = spark.createDataFrame([(1, "a", "b")] * 5 + [(1, "b", "b")] * 2 + [(2, "a", "a")], "f int, actual string, predicted string")
+    got = MT.feature_match_rows(rows, ["f"], chunk=3)
+    expected = [(1, "a", "b")] * 35 + [(1, "b", "b")] * 14 + [(2, "a", "a")]
+    assert sorted((r.f, r.actual, r.predicted) for r in got.collect()) == sorted(expected)
+    many = spark.range(60_000).selectExpr("1 as f", "'a' as actual", "'a' as predicted")
+    assert MT.feature_match_rows(many, ["f"]).limit(5).count() == 5
