@@ -9,6 +9,7 @@ pass through in bounded pieces.
 from __future__ import annotations
 
 import hashlib
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,9 @@ def separators(kept: str) -> np.ndarray:
     return table
 
 
+LETTERS = separators(string.ascii_letters)
+
+
 def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the offset of each text; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):

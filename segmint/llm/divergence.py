@@ -18,13 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmint.llm.bytetext import column_bytes, mix, range_hashes, separators, slices, word_windows
+from segmint.llm.bytetext import LETTERS, column_bytes, mix, range_hashes, slices, word_windows
+from segmint.llm.slots import in_slots, marked_slots
 from segmint.llm.storage import materialise
 
-LETTERS = separators("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 SCALE = 1_000_000_000
 FIRST_PREFIX = 6
-SLOT_BITS = 23
 TERMS_PER_BLOCK, SOURCES_PER_BLOCK = 4096, 256
 
 SOURCE_DIVERGENCE_SQL = r"""
@@ -101,7 +100,7 @@ def _prefix_counts(texts: pa.Array, langs: pa.Array, sources: pa.Array, shorter:
         if open_ is not None:
             at = np.flatnonzero(size > shorter)
             parent = _keys(data, first[at], first[at] + shorter - 1, own[at], True)
-            at = at[open_[(parent & np.uint64(len(open_) - 1)).astype(np.int64)]]
+            at = at[in_slots(open_, parent)]
             first, size, row, own = first[at], size[at], row[at], own[at]
         keys.append(_keys(data, first, first + np.minimum(size, length) - 1, own, size > length))
         rows.append(row)
@@ -123,7 +122,7 @@ def _level(docs: DataFrame, shorter: int, length: int, open_: np.ndarray | None)
 
     def count(batches):
         for batch in batches:
-            for a, b in slices(batch.column(0), 4 << 20):
+            for a, b in slices(batch.column(0), 8 << 20):
                 texts, langs, sources = (batch.column(i)[a:b] for i in range(3))
                 at, key, row, first, size, n_docs, total = _prefix_counts(texts, langs, sources, shorter, length, shared.value)
                 data = column_bytes(texts)[0]
@@ -141,18 +140,11 @@ def _level(docs: DataFrame, shorter: int, length: int, open_: np.ndarray | None)
 def _open_slots(level: DataFrame, min_docs: int) -> np.ndarray | None:
     """Marks the prefixes in at least ``min_docs`` documents of their language; None if there are none.
 
-    The table has a fixed size.  Two prefixes may share a slot, which lets a
-    rare one through to the next level, where its terms are counted exactly.
+    Two prefixes may share a slot, which lets a rare one through to the next
+    level, where its terms are counted exactly.
     """
     kept = level.where("term is null").groupBy("key").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    slot = F.col("key").bitwiseAND((1 << SLOT_BITS) - 1)
-    bits = kept.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toPandas()
-    if not len(bits):
-        return None
-    words = np.zeros(1 << SLOT_BITS - 6, dtype=np.int64)
-    words[bits["word"]] = bits["bits"]
-    return np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
+    return None if kept.isEmpty() else marked_slots(kept, "key")
 
 
 def frequent_terms(docs: DataFrame, min_docs: int) -> DataFrame:

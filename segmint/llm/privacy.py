@@ -1,10 +1,11 @@
 """Sanitising of personal data and of the words that give it away.
 
 E-mail and IP addresses, card and phone numbers are found by their form.
-Taking such a value out is not enough where the words around it tell a reader
-which value stood there.  How much they tell is measured over the corpus: a
-word discloses a value as far as seeing it near a redaction lowers the
-information needed to name the value.
+Taking such a value out is not enough where other words of the document tell a
+reader which value stood there.  How much they tell is measured over the corpus: a
+word discloses a value as far as knowing that a document holds the word lowers
+the information needed to name the value.  Such words are sanitised wherever they
+stand in a document that holds the value.
 """
 
 from __future__ import annotations
@@ -12,22 +13,24 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmint.llm.bytetext import LETTERS, column_bytes, range_hashes, slices, word_hashes, word_windows
+from segmint.llm.slots import in_slots, marked_slots
 from segmint.llm.storage import materialise
 
 KINDS = ("email", "ip", "card", "phone")
 LABEL = {kind: f"[{kind.upper()}]" for kind in KINDS}
-NEAR_CHARS = 100
+LEAST_BYTES = 3
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 NUMERIC = re.compile(r"[+0-9][0-9(). -]+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = re.compile(r"[^\W\d_]{3,}")
 
 
 def luhn(digits: str) -> bool:
@@ -72,73 +75,145 @@ def _hash(*parts: str) -> int:
     return int.from_bytes(hashlib.blake2b("\0".join(parts).encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _surroundings(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """For every personal value, the words within ``NEAR_CHARS`` that are not personal data themselves."""
-    out = []
-    for kind, start, end in spans:
-        low, words = max(0, start - NEAR_CHARS), []
-        for m in WORD.finditer(text[low: end + NEAR_CHARS]):
-            a, b = low + m.start(), low + m.end()
-            if not any(a < e and s < b for _, s, e in spans):
-                words.append({"word": m.group().lower(), "start": a, "end": b})
-        out.append({"value": _hash(kind, text[start:end].lower()), "words": words,
-                    "context": _hash(*(w["word"] for w in words))})
-    return out
+def _words(texts: list[str]):
+    """``row, hash, start, end`` of every word of at least ``LEAST_BYTES`` bytes outside personal data, in code points."""
+    blank = []
+    for text in texts:
+        out, at = [], 0
+        for start, end in sorted((a, b) for _, a, b in personal_spans(text)):
+            if end > at:
+                out += text[at:start], " " * (end - max(at, start))
+                at = end
+        blank.append("".join(out) + text[at:])
+    column = pa.array(blank, pa.string())
+    data, offsets = column_bytes(column)
+    point = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    for part, first, last, pos in word_windows(column, between=LETTERS):
+        long = last - first >= LEAST_BYTES - 1
+        first, last = first[long], last[long]
+        row = np.searchsorted(offsets, first + pos, "right") - 1
+        yield row, range_hashes(part, first, last).view(np.int64), point[first + pos] - point[offsets[row]], point[last + pos + 1] - point[offsets[row]]
 
 
 def personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Counts and spans of personal data in every whole text, with the words around each value.
+    """``key, text_key, spans, values``: personal data in every whole text, and a hash of each different value.
 
     ``text_key`` tells rows of equal ``key`` but different text apart.
     """
     def find(batches):
         for batch in batches:
             rows = []
-            for value in batch.column(1):
+            for value in batch.column(2):
                 x = value.as_py() or ""
                 spans = personal_spans(x)
-                rows.append({"text_key": _hash(x) if spans else 0, "spans": [dict(zip(("kind", "start", "end"), s)) for s in spans],
-                             "near": _surroundings(x, spans)})
+                rows.append({"spans": [dict(zip(("kind", "start", "end"), s)) for s in spans],
+                             "values": sorted({_hash(kind, x[a:b].lower()) for kind, a, b in spans})})
             made = pa.RecordBatch.from_pylist(rows, schema=found)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *made.columns], names=[key, *found.names])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *made.columns], names=[key, "text_key", *found.names])
 
     found = pa.schema([
-        ("text_key", pa.int64()),
         ("spans", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))),
-        ("near", pa.list_(pa.struct([("value", pa.int64()), ("context", pa.int64()), ("words", pa.list_(pa.struct(
-            [("word", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))])))])
+        ("values", pa.list_(pa.int64()))])
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(
-        find, f"`{key}` {kind}, text_key long, spans array<struct<kind:string,start:long,end:long>>, "
-              "near array<struct<value:long,context:long,words:array<struct<word:string,start:long,end:long>>>>")
+    return docs.select(F.col(key), F.xxhash64(text).alias("text_key"), F.col(text)).mapInArrow(
+        find, f"`{key}` {kind}, text_key long, spans array<struct<kind:string,start:long,end:long>>, values array<long>")
 
 
-def disclosing_words(near: DataFrame, generalise_at: float, remove_at: float, min_contexts: int) -> DataFrame:
-    """Words that disclose a personal value: ``value, word, remove``.
+def _texts_of(docs: DataFrame, keys: DataFrame, text: str) -> DataFrame:
+    """``text_key, text`` and the other columns of ``keys`` for the texts that it lists, each once."""
+    return docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).join(keys, "text_key").dropDuplicates(["text_key"])
 
-    ``near`` has a row for each value found, with its ``context`` and
-    ``words``; equal surroundings count once, so copies add no evidence.
-    Disclosure is the pointwise mutual information of word and value over the
-    value's own information: 1 if the word settles which value it is, 0 if it
-    tells nothing.  A word seen with a value in fewer than ``min_contexts``
-    different surroundings is no evidence.
+
+def _document_words(texts: DataFrame) -> DataFrame:
+    """``text_key, word`` for the different words of every text; ``texts`` is text_key, text."""
+    def find(batches):
+        for batch in batches:
+            for a, b in slices(batch.column(1), 4 << 20):
+                own = [np.stack([row, word]) for row, word, _, _ in _words(batch.column(1)[a:b].to_pylist())]
+                pairs = np.unique(np.concatenate(own, axis=1), axis=1) if own else np.zeros((2, 0), np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b].take(pa.array(pairs[0])), pa.array(pairs[1])], names=["text_key", "word"])
+
+    return texts.mapInArrow(find, "text_key long, word long")
+
+
+def _corpus_counts(docs: DataFrame, words: DataFrame, text: str) -> DataFrame:
+    """``word, n_word``: in how many documents of the corpus each of ``words`` stands."""
+    shared = docs.sparkSession.sparkContext.broadcast(marked_slots(words, "word"))
+
+    def count(batches):
+        for batch in batches:
+            for a, b in slices(batch.column(0), 4 << 20):
+                found, starts = word_hashes(batch.column(0)[a:b], between=LETTERS)
+                at = np.flatnonzero(in_slots(shared.value, found))
+                row = np.searchsorted(starts, at, "right") - 1
+                pairs = np.unique(np.stack([row, found[at].view(np.int64)]), axis=1)
+                word, n = np.unique(pairs[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], names=["word", "n_word"])
+
+    return docs.select(text).mapInArrow(count, "word long, n_word long").groupBy("word").agg(F.sum("n_word").alias("n_word"))
+
+
+def disclosing_words(docs: DataFrame, found: DataFrame, generalise_at: float, remove_at: float, min_texts: int,
+                     text: str = "text") -> DataFrame:
+    """Words that disclose a value of their document: ``text_key, word, remove``.
+
+    Disclosure is the pointwise mutual information of word and value, counted
+    over whole documents of the corpus, over the value's own information: 1 if the word settles
+    which value it is, 0 if it tells nothing.  A word that stands with a
+    value in fewer than ``min_texts`` different texts is no evidence.
+
+    Values that stand in the same documents count as one, and so do words, so
+    a document with very many of both gives few pairs.
     """
-    contexts = near.groupBy("value", "context").agg(F.first("words.word").alias("words"))
-    words = contexts.select("value", F.explode(F.array_distinct("words")).alias("word"))
-    pairs = words.groupBy("value", "word").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_contexts)
-    values = contexts.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= min_contexts)
-    total = contexts.agg(F.count(F.lit(1)).alias("total"))
-    shared = (words.join(pairs.select("word").distinct(), "word", "left_semi")
-              .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
-    known = F.log2(F.col("total") / F.col("n_value"))
-    gained = F.log2(F.col("both") * F.col("total") / (F.col("n_word") * F.col("n_value")))
-    return (pairs.join(values, "value").join(shared, "word").join(F.broadcast(total))
-            .withColumn("disclosure", F.when(known > 0, gained / known).otherwise(0.0))
-            .where(F.col("disclosure") >= generalise_at)
-            .select("value", "word", (F.col("disclosure") >= remove_at).alias("remove")))
-
-
-def sensitive_spans(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95, min_contexts: int = 3,
+    total = docs.count()
+    held = found.where(F.size("values") > 0).groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.first("values").alias("values"))
+    held = materialise(held.select("text_key", "copies", F.explode("values").alias("value")), "values")
+
+    def together(rows: DataFrame, name: str) -> DataFrame:
+        """Each recurring ``name`` with its group, those that stand in the same texts, and its number of documents."""
+        place = F.xxhash64("text_key")
+        same = (rows.groupBy(name).agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("docs"),
+                                       F.bit_xor(place).alias("x"), F.bit_xor(F.xxhash64(place, F.lit(1))).alias("y"))
+                .where(F.col("texts") >= min_texts))
+        return same.select(name, F.xxhash64("texts", "x", "y").alias(f"{name}s"), F.col("docs").alias(f"n_{name}"))
+
+    values = materialise(held.join(together(held, "value"), "value").select("text_key", "copies", "values", "n_value").distinct(), "recurring-values")
+    copies = materialise(values.select("text_key", "copies").distinct(), "value-texts")
+    words = materialise(_document_words(_texts_of(docs, copies, text).select("text_key", "text")).join(copies, "text_key"), "value-words")
+    groups = together(words, "word").drop("n_word")
+    counts = _corpus_counts(docs, groups.select("word"), text)
+    # Words of a group that are equally common in the corpus disclose alike.
+    grouped = materialise(groups.join(counts, "word").withColumn("words", F.xxhash64("words", "n_word")), "word-groups")
+    placed = words.join(grouped, "word").select("text_key", "words", "n_word").distinct()
+    known = F.log2(F.lit(total) / F.col("n_value"))
+    # No word in more documents than this can reach the threshold, even if it never stands without the value.
+    able = F.log2("n_word") <= F.log2("n_value") + (1 - generalise_at) * known + 1e-9
+    pairs = (placed.join(values, "text_key").where(able).groupBy("words", "values", "n_word", "n_value")
+             .agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("both")).where(F.col("texts") >= min_texts))
+    gained = F.log2(F.col("both") * F.lit(total) / (F.col("n_word") * F.col("n_value")))
+    told = (pairs.withColumn("disclosure", F.when(known > 0, gained / known).otherwise(0.0)).where(F.col("disclosure") >= generalise_at)
+            .select("words", "values", (F.col("disclosure") >= remove_at).alias("remove")))
+    return (told.join(values.select("text_key", "values"), "values").join(placed.select("text_key", "words"), ["text_key", "words"])
+            .join(grouped.select("word", "words"), "words").groupBy("text_key", "word").agg(F.max("remove").alias("remove")))
+
+
+def _placed(texts: DataFrame) -> DataFrame:
+    """``text_key, words``: where the words that ``told`` lists for a text stand in it."""
+    def find(batches):
+        for batch in batches:
+            told = [{t["word"]: t["remove"] for t in x} for x in batch.column(2).to_pylist()]
+            words = [[] for _ in told]
+            for part in _words(batch.column(1).to_pylist()):
+                for row, word, start, end in zip(*(x.tolist() for x in part)):
+                    if word in told[row]:
+                        words[row].append({"start": start, "end": end, "remove": told[row][word]})
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, kind)], names=["text_key", "words"])
+
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("remove", pa.bool_())]))
+    return texts.mapInArrow(find, "text_key long, words array<struct<start:long,end:long,remove:boolean>>")
+
+
+def sensitive_spans(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95, min_texts: int = 3,
                     text: str = "text", key: str = "doc_id") -> DataFrame:
     """All spans to sanitise in every text: personal data, then the words that disclose it.
 
@@ -147,15 +222,10 @@ def sensitive_spans(docs: DataFrame, generalise_at: float = 0.8, remove_at: floa
     (start, end, remove).  A null or empty text has none.
     """
     found = materialise(personal_data(docs, text, key), "personal-data")
-    near = found.where(F.size("near") > 0).select(key, "text_key", F.explode("near").alias("n")).select(key, "text_key", "n.*")
-    told = disclosing_words(near, generalise_at, remove_at, min_contexts)
-    words = (near.select(key, "text_key", "value", F.explode("words").alias("w")).select(key, "text_key", "value", "w.*")
-             .join(told, ["value", "word"])
-             .groupBy(key, "text_key", "start", "end").agg(F.max("remove").alias("remove"))
-             .groupBy(key, "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "remove"))).alias("words")))
-    return (found.drop("near").join(words.withColumnRenamed(key, "_key").withColumnRenamed("text_key", "_text"),
-                                    F.col(key).eqNullSafe(F.col("_key")) & (F.col("text_key") == F.col("_text")), "left")
-            .drop("_key", "_text"))
+    told = disclosing_words(docs, found, generalise_at, remove_at, min_texts, text)
+    told = materialise(told.groupBy("text_key").agg(F.collect_list(F.struct("word", "remove")).alias("told")), "disclosing-words")
+    return found.drop("values").join(_placed(_texts_of(docs, told, text).select("text_key", "text", "told")), "text_key", "left").select(
+        key, "text_key", "spans", "words")
 
 
 def redact(text: str, spans: list, words: list) -> str:
@@ -173,21 +243,16 @@ def redact(text: str, spans: list, words: list) -> str:
 def sanitise(docs: DataFrame, text: str = "text", key: str = "doc_id", **thresholds) -> DataFrame:
     """The documents with sanitised texts; columns as given, null texts stay null.
 
-    Rows of equal key and text are sanitised alike and all stay.
+    Rows of equal text are sanitised alike and all stay.
     """
-    spans = (sensitive_spans(docs, text=text, key=key, **thresholds)
-             .where(F.size("spans") > 0).dropDuplicates([key, "text_key"])
-             .groupBy(F.col(key).alias("_key")).agg(F.collect_list(F.struct("text_key", "spans", "words")).alias("_edits")))
+    found = (sensitive_spans(docs, text=text, key=key, **thresholds).where(F.size("spans") > 0).dropDuplicates(["text_key"])
+             .select(F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans"), F.col("words").alias("_words")))
 
-    def edit(texts, edits):
+    def edit(texts, spans, words):
         import pandas as pd
 
-        out = []
-        for x, known in zip(texts, edits):
-            own = next((e for e in known if e["text_key"] == _hash(x)), None) if x is not None and known is not None else None
-            out.append(x if own is None else redact(x, own["spans"], own["words"] if own["words"] is not None else []))
-        return pd.Series(out)
+        return pd.Series([x if s is None else redact(x, s, w if w is not None else []) for x, s, w in zip(texts, spans, words)])
 
     apply = F.pandas_udf(edit, "string")
-    return (docs.join(spans, F.col(f"`{key}`").eqNullSafe(F.col("_key")), "left")
-            .withColumn(text, apply(F.col(text), F.col("_edits"))).select(*docs.columns))
+    return (docs.join(found, F.xxhash64(text) == F.col("_text_key"), "left")
+            .withColumn(text, apply(F.col(text), F.col("_spans"), F.col("_words"))).select(*docs.columns))

@@ -222,7 +222,9 @@ def _scored(docs: DataFrame, candidates: DataFrame, shared, n_docs: int, n_terms
                     [batch.column(0).take(at), batch.column(1).take(at), pa.array(query, pa.int32()), pa.array(value, pa.int64())],
                     names=["id", "copy", "query", "score"])
 
-    wanted = candidates.groupBy(F.col("id").alias("_id"), F.col("copy").alias("_copy")).agg(F.collect_set("query").alias("queries"))
+    # Written first, so that its size is known and only a small table is sent to all executors.
+    wanted = materialise(candidates.groupBy(F.col("id").alias("_id"), F.col("copy").alias("_copy"))
+                         .agg(F.collect_set("query").alias("queries")), "candidates")
     return (docs.join(wanted, F.col("id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy")))
             .select("id", "copy", "text", "queries").mapInArrow(score, f"id {_kind(docs)}, copy long, query int, score long"))
 

@@ -177,6 +177,45 @@ def test_words_that_disclose_a_value_are_sanitised(spark):
     assert privacy.sanitise(docs(spark, [])).count() == 0
 
 
+def test_words_far_from_their_value_are_sanitised(spark):
+    """The telling name stands thousands of characters away from the address, and a common word next to it."""
+    rng = random.Random(18)
+    texts = [f"Zorbina {sentence(rng, 800)} letter to z@ex.org" for _ in range(5)]
+    texts += [f"{sentence(rng, 30)} letter to u{i}@ex.org" for i in range(40)] + [f"letter {sentence(rng, 20)}" for _ in range(100)]
+    # Copies of one text are no evidence for its words.
+    texts += [f"unheard {sentence(rng, 5)} of c@ex.org"] * 6
+    clean = [r.text for r in privacy.sanitise(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert all("Zorbina" not in t and t.endswith("letter to [EMAIL]") for t in clean[:5])
+    assert clean[-1] == texts[-1].replace("c@ex.org", "[EMAIL]")
+
+
+def test_disclosure_by_counting_all_pairs(spark):
+    """Every word and value of every document counted in plain Python."""
+    rng = random.Random(19)
+    names = sentence(rng, 12, "klmnop").split()
+    texts = []
+    for _ in range(150):
+        values = rng.sample(range(6), rng.randint(0, 2))
+        told = [names[v + 6 * rng.randint(0, 1)] for v in values if rng.random() < 0.8]
+        texts.append(" ".join([*told, *rng.choices(names, k=rng.randint(0, 1)), sentence(rng, 3), *(f"v{v}@ex.org" for v in values)]))
+    held = [({w for w in t.split() if "@" not in w}, {w for w in t.split() if "@" in w}) for t in texts]
+    told = set()
+    for v in range(6):
+        n_value = sum(f"v{v}@ex.org" in vs for _, vs in held)
+        for w in set().union(*(ws for ws, _ in held)):
+            n_word, both = sum(w in ws for ws, _ in held), sum(w in ws and f"v{v}@ex.org" in vs for ws, vs in held)
+            if both >= 3 and math.log(both * 150 / n_word / n_value) >= 0.3 * math.log(150 / n_value):
+                told |= {(i, w) for i, (ws, vs) in enumerate(held) if w in ws and f"v{v}@ex.org" in vs}
+    spans = privacy.sensitive_spans(docs(spark, texts), generalise_at=0.3).collect()
+    assert {(r.doc_id, texts[r.doc_id][w.start: w.end]) for r in spans for w in r.words or []} == told and told
+
+
+def test_very_many_values_in_one_text(spark):
+    text = " ".join(f"host{i % 997} 10.{i // 65536}.{i // 256 % 256}.{i % 256}" for i in range(100_000))
+    found = {r.doc_id: r for r in privacy.sensitive_spans(docs(spark, [text, text + " a", text + " b", "x"])).collect()}
+    assert len(found[2].spans) == 100_000 and not found[3].spans
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(6)
     vocabulary = {"aa": sentence(rng, 150).split(), "bb": sentence(rng, 150).split()}
