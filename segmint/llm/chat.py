@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,15 +40,20 @@ class PartVisitor:
         self.patch, self.audio_rate, self.page_tokens = patch, audio_rate, page_tokens
         self.attachments: list[dict] = []
 
+    def visit_all(self, parts) -> str:
+        """All parts of a turn.  Neighbouring texts are one text, so that no control string arises between them."""
+        out = []
+        for kind, run in groupby(parts, key=lambda part: part["type"]):
+            run = list(run)
+            out += [escape("".join(p["text"] or "" for p in run))] if kind == "text" else map(self.visit, run)
+        return "".join(out)
+
     def visit(self, part) -> str:
         handler = getattr(self, f"visit_{part['type']}", None)
         if handler is None:
             raise ValueError(f"unknown content part type: {part['type']}")
         return handler(part)
 
-    def visit_text(self, part) -> str:
-        return escape(part["text"] or "")
-
     def visit_image(self, part) -> str:
         tokens = math.ceil((part["width"] or 0) / self.patch) * math.ceil((part["height"] or 0) / self.patch)
         return self._attach("image", part, max(tokens, 1))
@@ -99,7 +105,7 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant", key:
                 visitor, text, spans, size = PartVisitor(), [], [], 0
                 for t in turns_:
                     head = f"{TURN_START}{_role(t['role'])}\n"
-                    body = "".join(visitor.visit(p) for p in (t["parts"] if t["parts"] is not None else []))
+                    body = visitor.visit_all(t["parts"] if t["parts"] is not None else [])
                     if t["role"] == learned_role:
                         spans.append({"start": size + len(head), "end": size + len(head) + len(body)})
                     text += head, body, TURN_END

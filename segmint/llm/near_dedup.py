@@ -237,15 +237,17 @@ def _confirmed(texts: DataFrame, words: int, percent: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` % alike, directly or through others.
 
-    Returns ``key, n_shingles, component_id, kept``, one row per input row.
+    Returns ``key, n_shingles, component_id, kept, text_key``, one row per input row.
     ``component_id`` is the least key of the group, which is the one kept.
     Texts without a word (also null ones) are linked with nothing and kept.
-    Rows that repeat a key are one document of the graph; rows without a key
+    Rows that repeat a key but not its text are documents of their own; rows without a key
     stand alone.  A pair at the very threshold is missed in step 2 with a
     probability of about 5e-7.
     """
-    sets = materialise(signatures(docs, words, text, key), "signatures")
-    full = sets.where("n_shingles > 0 and id is not null")
+    # A document is known by its key and text, as keys may repeat.
+    source = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("copy")).alias("id"), F.col(text).alias("text"))
+    sets = materialise(signatures(source, words, "text", "id"), "signatures")
+    full = sets.where("n_shingles > 0 and id.key is not null")
     same = full.groupBy("a", "b", "n_shingles").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     classes = materialise(full.select("id", "a", "b", "n_shingles").join(same, ["a", "b", "n_shingles"])
                           .where("id != rep").select("id", "rep").distinct(), "copies")
@@ -269,7 +271,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     sized = members.join(reps.select("id", "n_shingles"), "id")
     blocks = sized.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = materialise(_in_blocks(sized.join(blocks, "family"), "family"), "families")
-    source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     few = placed.count() <= BROADCAST_ROWS
     texts = source.join(F.broadcast(placed) if few else placed, "id").select("block", "id", "text").repartition("block").sortWithinPartitions("block", "id")
     linked = connected_components(_confirmed(texts, words, percent))
@@ -277,11 +278,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
               .select("id", F.coalesce("root", "rep").alias("component_id"))
               .unionByName(linked.select(F.col("node").alias("id"), F.col("root").alias("component_id"))))
     return sets.join(groups, "id", "left").select(
-        F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
-        F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"))
+        F.col("id.key").alias(key), "n_shingles", F.coalesce("component_id", "id")["key"].alias("component_id"),
+        F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"), F.col("id.copy").alias("text_key"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The documents without those that nearly equal a kept one; columns as given."""
-    dropped = near_duplicates(docs, words, percent, text, key).where("not kept").select(F.col(key).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(f"`{key}`") == F.col("_dropped"), "left_anti")
+    dropped = near_duplicates(docs, words, percent, text, key).where("not kept").select(
+        F.col(key).alias("_dropped"), F.col("text_key").alias("_text_key")).distinct()
+    return docs.join(dropped, (F.col(f"`{key}`") == F.col("_dropped")) & (F.xxhash64(text) == F.col("_text_key")), "left_anti")
