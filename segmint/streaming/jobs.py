@@ -1,9 +1,11 @@
 """Structured Streaming jobs over landing folders of Parquet files.
 
 Each job reads its input with ``readStream`` (one file per micro-batch by
-default, so arrival order is kept), processes every micro-batch in
-``foreachBatch`` and writes through the idempotent sinks, with progress
-in a checkpoint folder.  Stopping a job and starting it again with the same
+default, so arrival order is kept).  Spark's keyed state remembers which ids have
+been delivered, so a repeat is dropped however late it comes, and it keeps the
+open event-time windows.  Most jobs process every micro-batch in
+``foreachBatch`` and write it to a folder of its own, with progress in a
+checkpoint folder.  Stopping a job and starting it again with the same
 checkpoint resumes after the last committed batch; a replayed batch adds
 nothing twice.  ``run`` drives a job over whatever has landed
 (``availableNow``) and returns when it is all processed.
@@ -13,32 +15,54 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.functions.cleaning import valid_features
 from segmint.functions.geometry import nearest_center
-from segmint.functions.timeutil import utc_date, utc_hour_start, utc_month
+from segmint.functions.timeutil import utc_date, utc_month
 from segmint.operators import knn as N
-from segmint.operators.changes import first_deliveries
 from segmint.sources import exports as X
 from segmint.sources.tables import FEATURES
-from segmint.streaming.sinks import append_new, overwrite_partitions, read_sink
+from segmint.streaming.sinks import overwrite_partitions, read_sink, write_batch
 from segmint.streaming.store import MemberStore
 
 LATE_AFTER = "INTERVAL 24 HOURS"
-REPEAT_WINDOW_DAYS = 2
+# A change that is at most a day late arrives within two calendar days of its event day.
+ON_TIME_DAYS = 2
+# Keeps the state on the executors' disks; the number of remembered ids grows with the stream.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_landing(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def once_per_key(stream: DataFrame, key: str, order: str) -> DataFrame:
+    """Each ``key`` once over the whole life of the stream: its first delivery, by ``order``.
+
+    Repeats inside a micro-batch are settled first, in the task that holds
+    all rows of the key; keys of earlier batches are known from the stream's state.
+    """
+    def first(batches):
+        found = list(batches)
+        if found:
+            rows = pa.Table.from_batches(found).sort_by(order)
+            yield from rows.take(pa.array(np.unique(rows[key].to_numpy(), return_index=True)[1])).combine_chunks().to_batches()
+
+    return stream.repartition(F.col(key)).mapInArrow(first, stream.schema).dropDuplicates([key])
+
+
+def _start(writer, checkpoint: str) -> None:
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything that has landed, batch by batch, then return."""
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
-    q.awaitTermination()
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    _start(stream.writeStream.foreachBatch(handler), checkpoint)
 
 
 # --- member exports ---------------------------------------------------------
@@ -66,46 +90,36 @@ def export_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 # --- change feed ------------------------------------------------------------
 
-def _first_new_changes(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
-    """First deliveries of this batch's change_ids not seen before (clean table)."""
-    first = first_deliveries(batch).withColumn("ingest_month", utc_month("ingest_time"))
-    lo = first.agg(F.min("ingest_time")).collect()[0][0]
-    if lo is None:
-        return first.limit(0)
-    since = F.lit(lo) - F.expr(f"INTERVAL {REPEAT_WINDOW_DAYS} DAYS")
-    window = (F.col("ingest_month") >= utc_month(since)) & (F.col("ingest_time") >= since)
-    return append_new(first, f"{out}/clean", ["change_id"], batch_id, "ingest_month", window)
-
-
 def change_dedupe_handler(out: str) -> Callable[[DataFrame, int], None]:
+    """Store the changes of a stream that holds each once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _first_new_changes(batch, out, batch_id)
+        write_batch(batch.withColumn("ingest_month", utc_month("ingest_time")), f"{out}/clean", batch_id, "ingest_month")
     return handle
 
 
 def clean_changes(spark: SparkSession, out: str) -> DataFrame:
-    return read_sink(spark, f"{out}/clean").drop("batch_id", "ingest_day")
+    return read_sink(spark, f"{out}/clean").drop("run", "ingest_month")
 
 
 def late_changes_handler(out: str) -> Callable[[DataFrame, int], None]:
-    """Per batch: dedupe, set late changes aside, refresh the touched event days.
+    """Per batch of new changes: store them, set late ones aside, refresh the touched event days.
 
     An on-time change of day D arrives by D + 2, so the on-time figures of D
     are recomputed from three ingest days of the clean table; late changes
     are counted from the side table, partitioned by event day.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_new_changes(batch, out, batch_id).withColumn("event_day", utc_date("event_time"))
+        fresh = write_batch(batch.withColumn("ingest_month", utc_month("ingest_time")), f"{out}/clean", batch_id, "ingest_month")
+        if fresh is None:
+            return
+        fresh = fresh.withColumn("event_day", utc_date("event_time"))
         late = F.col("ingest_time") > F.col("event_time") + F.expr(LATE_AFTER)
-        append_new(fresh.where(late).drop("batch_id", "ingest_month")
-                   .withColumn("event_month", F.trunc("event_day", "month")),
-                   f"{out}/late", ["change_id"], batch_id, "event_month")
+        write_batch(fresh.where(late).drop("ingest_month").withColumn("event_month", F.trunc("event_day", "month")),
+                    f"{out}/late", batch_id, "event_month")
         days = [r[0] for r in fresh.select("event_day").distinct().collect()]
-        if not days:
-            return
         clean = read_sink(batch.sparkSession, f"{out}/clean").withColumn("event_day", utc_date("event_time"))
         lo, hi = min(days), max(days)
-        hi_day = F.date_add(F.lit(hi), REPEAT_WINDOW_DAYS)
+        hi_day = F.date_add(F.lit(hi), ON_TIME_DAYS)
         on_time = clean.where(F.col("ingest_month").between(F.trunc(F.lit(lo), "month"), F.trunc(hi_day, "month"))
                               & utc_date("ingest_time").between(F.lit(lo), hi_day)
                               & F.col("event_day").isin(days) & ~late)
@@ -113,8 +127,8 @@ def late_changes_handler(out: str) -> Callable[[DataFrame, int], None]:
             F.count(F.lit(1)).alias("n_on_time"), F.count_if(F.col("op") == "delete").alias("n_deletes"),
             F.count_distinct("shopper_id").alias("n_shoppers"))
         months = sorted({d.replace(day=1) for d in days})
-        lates = read_sink(batch.sparkSession, f"{out}/late").where(
-            F.col("event_month").isin(months) & F.col("event_day").isin(days)) \
+        aside = read_sink(batch.sparkSession, f"{out}/late")
+        lates = (fresh.limit(0) if aside is None else aside.where(F.col("event_month").isin(months) & F.col("event_day").isin(days))) \
             .groupBy("event_day").agg(F.count(F.lit(1)).alias("n_late"))
         touched = batch.sparkSession.createDataFrame([(d,) for d in days], "event_day date")
         result = touched.join(stats, "event_day", "left").join(lates, "event_day", "left").select(
@@ -149,10 +163,8 @@ def profile_upsert_handler(store: MemberStore) -> Callable[[DataFrame, int], Non
 
 # --- scoring requests -------------------------------------------------------
 
-def _new_requests(batch: DataFrame, out: str, batch_id: int, scored: DataFrame) -> DataFrame:
-    month = utc_month("requested_at")
-    return append_new(scored.withColumn("requested_month", month), f"{out}/scores", ["request_id"], batch_id,
-                      "requested_month")
+def _store_scores(scored: DataFrame, out: str, batch_id: int) -> None:
+    write_batch(scored.withColumn("requested_month", utc_month("requested_at")), f"{out}/scores", batch_id, "requested_month")
 
 
 def prototype_scores(requests: DataFrame, protos) -> DataFrame:
@@ -164,13 +176,10 @@ def prototype_scores(requests: DataFrame, protos) -> DataFrame:
                            pid.alias("profile_id"), F.element_at(names, pid).alias("segment_name"))
 
 
-def request_scoring_handler(out: str, protos, window_counts: bool = False,
-                            lateness_hours: int = 48) -> Callable[[DataFrame, int], None]:
+def request_scoring_handler(out: str, protos) -> Callable[[DataFrame, int], None]:
+    """Score the requests of a stream that holds each once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = prototype_scores(batch.dropDuplicates(["request_id"]), protos)
-        _new_requests(batch, out, batch_id, scored)
-        if window_counts:
-            emit_windows(batch.sparkSession, out, batch_id, lateness_hours)
+        _store_scores(prototype_scores(batch, protos), out, batch_id)
     return handle
 
 
@@ -179,50 +188,35 @@ def request_scores(spark: SparkSession, out: str) -> DataFrame:
                                                     "segment_name")
 
 
-def emit_windows(spark: SparkSession, out: str, batch_id: int, lateness_hours: int = 48,
-                 final: bool = False) -> None:
-    """Append the hourly windows that the lateness limit has closed.
+def count_windows(requests: DataFrame, protos, out: str, checkpoint: str, lateness: str = "48 hours") -> None:
+    """Append the hourly counts per segment of all windows that the lateness limit has closed.
 
-    The watermark is the greatest requested_at seen minus the limit; a
-    window is emitted once when its end is at or before the watermark
-    (or at the end of the stream with ``final``).  Requests received more
-    than the limit after they were made are not counted.
+    Spark keeps the watermark, the ids of requests that may still be repeated
+    and the open windows.  Requests received more than the limit after they
+    were made are not counted, but move the watermark like any other; one with
+    a later time closes what is still open at the end of a stream.
     """
-    scores = read_sink(spark, f"{out}/scores")
-    if scores is None:
-        return
-    emitted = read_sink(spark, f"{out}/windows")
-    done = emitted.agg(F.max("window_start")).collect()[0][0] if emitted is not None else None
-    wm = scores.agg(F.max("requested_at")).collect()[0][0]
-    hi = None if final else F.lit(wm) - F.expr(f"INTERVAL {lateness_hours} HOURS")
-    start = utc_hour_start("requested_at")
-    ok = F.col("received_at") <= F.col("requested_at") + F.expr(f"INTERVAL {lateness_hours} HOURS")
-    rows = scores.where(ok).withColumn("window_start", start)
-    if done is not None:
-        # Only the months from the last emitted window on can hold new windows.
-        rows = rows.where((F.col("requested_month") >= utc_month(F.lit(done)))
-                          & (F.col("window_start") > F.lit(done)))
-    if hi is not None:
-        rows = rows.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= hi)
-    counts = rows.groupBy("window_start", "segment_name").agg(F.count_distinct("request_id").alias("n")) \
-        .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")) \
-        .withColumn("emitted_by", F.lit(int(batch_id)))
-    counts.write.mode("append").parquet(f"{out}/windows")
+    requests.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    timely = (requests.withWatermark("requested_at", lateness)
+              .where(F.col("received_at") <= F.col("requested_at") + F.expr(f"INTERVAL {lateness}"))
+              .dropDuplicates(["request_id", "requested_at"]))
+    counts = prototype_scores(timely, protos).groupBy(F.window("requested_at", "1 hour"), "segment_name").agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "segment_name", "n")
+    _start(rows.writeStream.format("parquet").outputMode("append").option("path", f"{out}/windows"), checkpoint)
 
 
 def window_counts(spark: SparkSession, out: str) -> DataFrame:
-    return read_sink(spark, f"{out}/windows").select("window_start", "window_end", "segment_name", "n")
+    return read_sink(spark, f"{out}/windows")
 
 
 def knn_scoring_handler(out: str, train: DataFrame, k: int = 3) -> Callable[[DataFrame, int], None]:
     """Score each batch of requests against a fixed labelled training table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        req = batch.where(valid_features()).select("request_id", "requested_at", *FEATURES) \
-            .dropDuplicates(["request_id"])
+        req = batch.where(valid_features()).select("request_id", "requested_at", *FEATURES)
         pred = N.predict(req, train, k, FEATURES, "request_id", "shopper_id", "label", "majority")
         scored = req.select("request_id", "requested_at").join(
             pred.select(F.col("query_id").alias("request_id"), "predicted", "nearest_distance"), "request_id")
-        _new_requests(batch, out, batch_id, scored)
+        _store_scores(scored, out, batch_id)
     return handle
 
 
@@ -256,7 +250,7 @@ def minibatch_kmeans_handler(out: str, protos) -> Callable[[DataFrame, int], Non
                 current = [(r["profile_id"], r["segment_name"], (r["age"], r["annual_income_k"], r["spending_score"]),
                             r["n"]) for r in rows]
         centers = [(pid, c) for pid, _, c, _ in current]
-        req = batch.where(valid_features()).dropDuplicates(["request_id"])
+        req = batch.where(valid_features())
         best = nearest_center(FEATURES, centers, exact_integers=False)
         sums = req.select(best.getField("cluster_id").alias("pid"), *FEATURES).groupBy("pid").agg(
             F.count(F.lit(1)).alias("m"), *[F.sum(F.col(f).cast("double")).alias(f) for f in FEATURES]).collect()

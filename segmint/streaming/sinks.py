@@ -3,19 +3,15 @@
 Structured Streaming replays a micro-batch after a failure, so every sink
 here is idempotent:
 
-* ``append_new``: rows whose key is already in the sink are dropped before
-  appending, so a replayed batch appends nothing twice.  The lookup is
-  restricted to the sink partitions the batch touches.
+* ``write_batch``: every micro-batch has a folder of its own, which a replay
+  replaces.
 * ``overwrite_partitions``: the batch rewrites exactly the partitions it
   touches (dynamic partition overwrite), computed from scratch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -34,30 +30,11 @@ def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> Data
         raise
 
 
-def append_new(batch: DataFrame, path: str, keys: Sequence[str], batch_id,
-               partition: str | None = None, seen_filter=None) -> DataFrame:
-    """Append the rows whose ``keys`` are not yet in the sink, tagged with ``batch_id``.
-
-    Returns the rows this batch contributed, read back from the sink, so a
-    replayed batch (whose rows are already stored) returns the same rows and
-    writes none.  ``seen_filter`` limits the lookup of stored keys (for
-    example to the partitions a repeat can fall into); without it the
-    lookup covers the partitions the batch touches.
-    """
-    spark = batch.sparkSession
-    existing = read_sink(spark, path)
-    fresh = batch
-    if existing is not None:
-        seen = existing if seen_filter is None else existing.where(seen_filter)
-        if partition and seen_filter is None:
-            parts = [r[0] for r in batch.select(partition).distinct().collect()]
-            seen = seen.where(F.col(partition).isin(parts))
-        fresh = batch.join(seen.select(*keys), list(keys), "left_anti")
-    writer = fresh.withColumn("batch_id", F.lit(str(batch_id))).write.mode("append")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
-    return spark.read.parquet(path).where(F.col("batch_id") == str(batch_id))
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition: str) -> DataFrame | None:
+    """Write a micro-batch to its own folder, which a replay replaces; returns what was written, if anything."""
+    own = f"{path}/run={batch_id}"
+    rows.write.mode("overwrite").partitionBy(partition).parquet(own)
+    return read_sink(rows.sparkSession, own)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
