@@ -21,34 +21,39 @@ FIELD = "<*>"
 CONSTANT_SHARE = 0.5
 # A token that holds a digit; the look-behind and possessive parts keep the search linear.
 NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+OTHER_SPACE = r"[\t\r\f\x0B]"
 
 
-def _lines(text: Column) -> Column:
-    """The lines of a text with numbered tokens already generalised."""
-    return F.split(F.when(text.rlike("[0-9]"), F.regexp_replace(text, NUMBERED, FIELD)).otherwise(text), "\n")
+def _lines(docs: DataFrame, text: str, key: str, depth: int, min_tokens: int) -> DataFrame:
+    """Every line that holds a letter: ``key, copy, place, line, leaf``.
 
-
-def _tokens(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-
-
-def _leaf(line: Column, depth: int) -> Column:
-    return F.xxhash64(_tokens(line), F.substring_index(line, " ", depth))
-
-
-def recurring_lines(docs: DataFrame, depth: int, min_tokens: int, min_docs: int, min_constant: float,
-                    text: str = "text") -> DataFrame:
-    """Hashes ``h`` of all (generalised) lines whose template stands in at least ``min_docs`` documents of different text."""
-    distinct = (docs.select(F.xxhash64(text).alias("copy"), F.explode(F.array_distinct(_lines(F.col(text)))).alias("line"))
-                .where(_tokens(F.col("line")) >= min_tokens))
-    counted = materialise(distinct.select(F.xxhash64("line").alias("h"), _leaf(F.col("line"), depth).alias("leaf"), "copy")
-                          .distinct().groupBy("h", "leaf").agg(F.count(F.lit(1)).alias("docs")), "lines")
+    ``copy`` tells texts apart.  Numbered tokens of longer lines are generalised
+    already; short lines stand for themselves and have no ``leaf``.
+    """
+    spaced = F.when(F.col(text).rlike(OTHER_SPACE), F.translate(text, "\t\r\f\x0b", "    ")).otherwise(F.col(text))
+    lines = (docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"), F.posexplode(F.split(spaced, "\n")).alias("place", "line"))
+             .select("key", "copy", "place", F.trim("line").alias("line")).where(F.col("line").rlike(r"\p{L}")))
+    line = F.col("line")
+    tokens = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    long = lines.withColumn("tokens", tokens).withColumn("line", F.when(
+        (F.col("tokens") >= min_tokens) & line.rlike("[0-9]"), F.regexp_replace(line, NUMBERED, FIELD)).otherwise(line))
+    leaf = F.when(F.col("tokens") >= min_tokens, F.xxhash64("tokens", F.substring_index("line", " ", depth)))
+    return long.select("key", "copy", "place", "line", leaf.alias("leaf"))
+
+
+def _recurring(lines: DataFrame, places: DataFrame, min_docs: int, min_constant: float) -> DataFrame:
+    """Hashes ``h`` of all lines that stand, or whose template stands, in at least ``min_docs`` different texts.
+
+    ``places`` holds the hashes of ``lines``, which is read again only for the
+    text of lines that may belong to a template.
+    """
+    counted = materialise(places.select("h", "leaf", "copy").distinct().groupBy("h", "leaf").agg(F.count(F.lit(1)).alias("docs")), "lines")
     plain = counted.where(F.col("docs") >= min_docs).select("h")
     # Only leaves with several different lines can hold a variable field.
-    leaves = counted.groupBy("leaf").agg(F.count(F.lit(1)).alias("lines"), F.sum("docs").alias("all")).where(
+    leaves = counted.where("leaf is not null").groupBy("leaf").agg(F.count(F.lit(1)).alias("lines"), F.sum("docs").alias("all")).where(
         (F.col("lines") > 1) & (F.col("all") >= min_docs)).select("leaf")
     open_lines = counted.join(leaves, "leaf", "left_semi")
-    content = (distinct.select(F.xxhash64("line").alias("h"), "line").join(open_lines.select("h"), "h", "left_semi")
+    content = (lines.where("leaf is not null").select(F.xxhash64("line").alias("h"), "line").join(open_lines.select("h"), "h", "left_semi")
                .dropDuplicates(["h"]))
     tokens = materialise(content.join(open_lines, "h").select(
         "h", "leaf", "docs", F.posexplode(F.split("line", " ")).alias("place", "token")), "line-tokens")
@@ -73,19 +78,30 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 4, min_tokens: int = 5, m
 
     ``depth`` leading tokens and the number of tokens lead to a leaf;
     a template must keep at least ``min_constant`` of its tokens constant.
-    Lines of fewer than ``min_tokens`` tokens always stay.  A null text stays
-    null.  Documents of the same text count as one when lines are judged, and
-    all of them are returned.
+    Lines of fewer than ``min_tokens`` tokens, and so lines of scripts without
+    spaces, are too short for a template: they go when the same line stands in
+    ``min_docs`` documents.  Lines without a letter always stay.  A null text
+    stays null; an empty table gives an empty result.  Documents of the same
+    text count as one when lines are judged, and all rows are returned, also
+    those with a null or repeated key.
     """
-    recurring = materialise(recurring_lines(docs, depth, min_tokens, min_docs, min_constant, text), "recurring-lines")
-    held = (docs.select(F.col(key).alias("_key"), F.explode(F.array_distinct(F.transform(_lines(F.col(text)), lambda line: F.xxhash64(line)))).alias("h"))
-            .join(recurring, "h").groupBy("_key").agg(F.collect_set("h").alias("_drop")))
-    joined = docs.drop("lines_dropped").join(held, F.col(f"`{key}`").eqNullSafe(F.col("_key")), "left")
-    pairs = F.zip_with(F.split(F.col(text), "\n"), _lines(F.col(text)),
-                       lambda line, shape: F.struct(line.alias("line"), F.xxhash64(shape).alias("h")))
-    kept = F.filter(pairs, lambda p: ~F.array_contains(F.col("_drop"), p["h"]))
-    touched = F.col("_drop").isNotNull() & F.col(text).isNotNull()
-    result = joined.withColumn("_kept", F.when(touched, F.transform(kept, lambda p: p["line"])))
-    dropped = F.when(touched, F.size(F.split(F.col(text), "\n")) - F.size("_kept")).otherwise(0).cast("long")
-    return (result.withColumn("lines_dropped", dropped)
-            .withColumn(text, F.when(touched, F.array_join("_kept", "\n")).otherwise(F.col(text))).drop("_key", "_drop", "_kept"))
+    lines = _lines(docs, text, key, depth, min_tokens)
+    places = materialise(lines.select("key", "copy", "place", F.xxhash64("line").alias("h"), "leaf"), "line-places")
+    recurring = materialise(_recurring(lines, places, min_docs, min_constant), "recurring-lines")
+    dropped = (places.join(recurring, "h").groupBy("key", "copy").agg(F.collect_set("place").alias("places"))
+               .select(F.col("key").alias("dropped_key"), F.col("copy").alias("dropped_copy"), "places"))
+    rows = docs.drop("lines_dropped")
+    held = rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("doc"), F.col(key).alias("key"), F.xxhash64(text).alias("copy"))
+    joined = held.join(dropped, F.col("key").eqNullSafe(F.col("dropped_key")) & (F.col("copy") == F.col("dropped_copy")), "left")
+
+    def without(content: Column) -> Column:
+        # The lines are bound to a name, so that the text is split once, and kept places are found by hashing.
+        kept = lambda all_lines: F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("places"))
+        return F.transform(F.array(F.split(content, "\n")), lambda all_lines: F.array_join(
+            F.transform(kept(all_lines), lambda place: F.get(all_lines, place)), "\n"))[0]
+
+    content = F.col("doc").getField(text)
+    return joined.select(
+        *(F.when(F.col("places").isNull(), content).otherwise(without(content)).alias(c) if c == text else F.col("doc").getField(c).alias(c)
+          for c in rows.columns),
+        F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("lines_dropped"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -277,7 +278,7 @@ def test_attachments_keep_their_order_and_size(spark):
 def test_recurring_templates_are_dropped(spark):
     rng = random.Random(8)
     people = [sentence(rng, 1) for _ in range(6)]
-    texts = [f"{sentence(rng, 9)}\nthis page was last changed by {p} on day {i}\nshort line" for i, p in enumerate(people)]
+    texts = [f"{sentence(rng, 9)}\nthis page was last changed by {p} on day {i}\nshort {i} line" for i, p in enumerate(people)]
     got = {r.doc_id: r for r in line_templates.drop_recurring_lines(docs(spark, texts + ODD_TEXTS)).collect()}
     for i, text in enumerate(texts):
         first, _, last = text.split("\n")
@@ -301,6 +302,23 @@ def test_copies_of_a_text_keep_their_lines(spark):
     assert [(r.text, r.lines_dropped) for r in got] == [(t, 0) for t in texts]
 
 
+def test_short_lines_go_when_they_recur(spark):
+    rng = random.Random(18)
+    texts = [f"All rights reserved.\n{sentence(rng, 9)}\n---\n版权所有\r\npage {i}\nthis\tfile\tis\tfrom\t{i}" for i in range(4)]
+    got = line_templates.drop_recurring_lines(docs(spark, texts, [1, 1, None, None])).collect()
+    assert sorted(r.text for r in got) == sorted("\n".join(t.split("\n")[i] for i in (1, 2, 4)) for t in texts)
+    assert {r.lines_dropped for r in got} == {3}
+
+
+def test_very_many_recurring_lines_in_one_text(spark):
+    common = [f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676 % 26)}{chr(97 + i // 17576)} line" for i in range(100_000)]
+    texts = ["\n".join([*common, f"own {x}"]) for x in "abc"]
+    began = time.monotonic()
+    got = line_templates.drop_recurring_lines(docs(spark, texts)).collect()
+    assert time.monotonic() - began < 60
+    assert sorted((r.text, r.lines_dropped) for r in got) == [(f"own {x}", 100_000) for x in "abc"]
+
+
 def test_benchmark_items_are_found_copied_and_reworded(spark):
     rng = random.Random(9)
     items = [sentence(rng, 30) for _ in range(5)]
