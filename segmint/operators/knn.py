@@ -23,10 +23,7 @@
    the query side is salted so that one tuple holding a large share of the
    queries is spread over many tasks.
 
-``knn_dense`` is the exact path for real-valued vectors (where no grid
-helps): both sides are hashed into blocks, every (query block, training
-block) pair is one ``cogroup`` task that keeps a local top-k with NumPy, and
-the per-block lists are merged with the same ranked window.
+Real-valued vectors, where no grid helps, have their own search in ``vector_search``.
 """
 
 from __future__ import annotations
@@ -34,7 +31,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,7 +96,7 @@ def knn_distinct(query_points: DataFrame, train: DataFrame, k: int, features: Se
     features = list(features)
     group = list(group)
     if len(features) > MAX_GRID_DIMENSIONS:
-        raise ValueError("grid search covers at most 3 features; use knn_dense")
+        raise ValueError("grid search covers at most 3 features; use vector_search.nearest_vectors")
     # Both inputs are read several times below (bounds, counts, probes); a
     # reliable checkpoint in the shared folder computes each once and cuts
     # the lineage, so a lost executor recomputes from storage.
@@ -233,51 +229,3 @@ def predict(query: DataFrame, train: DataFrame, k: int, features: Sequence[str],
     per = pred.join(nearest, key, "inner")
     joined = salted_join(q, per, key, F.xxhash64("query_id"), n_salt)
     return joined.select(*group, "query_id", "predicted", "nearest_distance")
-
-
-def knn_dense(query: DataFrame, train: DataFrame, k: int, vec: str, qid: str, tid: str, label: str,
-              query_blocks: int | None = None, train_blocks: int | None = None,
-              rows_per_block: int = 2000) -> DataFrame:
-    """Exact kNN for real-valued vectors by blocked cogroup with a local NumPy top-k.
-
-    Block counts grow with the inputs (about ``rows_per_block`` rows per
-    block), so every task's distance matrix has a bounded size.  Returns
-    ``query_id, rank, train_id, distance, label``.
-    """
-    q = query.select(F.col(qid).alias("query_id"), F.col(vec).alias("qv")).checkpoint(eager=True)
-    t = train.select(F.col(tid).alias("train_id"), F.col(vec).alias("tv"), F.col(label).alias("label")) \
-        .checkpoint(eager=True)
-    if query_blocks is None:
-        query_blocks = max(1, -(-q.count() // rows_per_block))
-    if train_blocks is None:
-        train_blocks = max(1, -(-t.count() // rows_per_block))
-    qb = q.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int")) \
-        .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(train_blocks - 1))))
-    tb = t.withColumn("tb", F.pmod(F.xxhash64("train_id"), F.lit(train_blocks)).cast("int")) \
-        .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    label_type = train.schema[label].dataType.simpleString()
-
-    def local_topk(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
-        cols = ["query_id", "train_id", "d2", "label"]
-        if qdf.empty or tdf.empty:
-            return pd.DataFrame({c: [] for c in cols})
-        qm = np.stack(qdf["qv"].to_numpy()).astype(np.float64)
-        tm = np.stack(tdf["tv"].to_numpy()).astype(np.float64)
-        tids = tdf["train_id"].to_numpy()
-        d2 = ((qm[:, None, :] - tm[None, :, :]) ** 2).sum(axis=2)
-        kk = min(k, tm.shape[0])
-        order = np.lexsort((np.broadcast_to(tids, d2.shape), d2), axis=1)[:, :kk]
-        rows = np.repeat(np.arange(qm.shape[0]), kk)
-        picked = order.reshape(-1)
-        return pd.DataFrame({
-            "query_id": qdf["query_id"].to_numpy()[rows],
-            "train_id": tids[picked],
-            "d2": d2[rows, picked],
-            "label": tdf["label"].to_numpy()[picked],
-        })
-
-    local = qb.groupBy("qb", "tb").cogroup(tb.groupBy("qb", "tb")).applyInPandas(
-        local_topk, f"query_id bigint, train_id bigint, d2 double, label {label_type}")
-    w = Window.partitionBy("query_id").orderBy("d2", "train_id")
-    return local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
-        .select("query_id", F.col("rank").cast("int"), "train_id", F.sqrt("d2").alias("distance"), "label")

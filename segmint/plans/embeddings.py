@@ -10,6 +10,7 @@ from segmint.operators import kmeans as KM
 from segmint.operators import knn as N
 from segmint.operators import metrics as MT
 from segmint.operators.split import split_side
+from segmint.operators.vector_search import nearest_vectors
 from segmint.sources.tables import read_table
 
 DIM = 64
@@ -47,12 +48,12 @@ def embedding_kmeans(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
 
 
 def embedding_knn_eval(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """Hold-out 3-NN evaluation with exact blocked search over the vectors."""
+    """Hold-out 3-NN evaluation with an exact search that rules out distant parts of the space."""
     v = vectors(spark, folder).where(F.col("label").isNotNull()) \
         .withColumn("split", split_side("vec_id"))
     train = v.where(F.col("split") == "train")
     query = v.where(F.col("split") == "query")
-    nb = N.knn_dense(query, train, k, "embedding", "vec_id", "vec_id", "label")
+    nb = nearest_vectors(query, train, k, "embedding", "vec_id", "vec_id", "label")
     pred = N.predict_from_votes(N.votes(nb), ["query_id"], "majority")
     matched = query.select(F.col("vec_id").alias("query_id"), F.col("label").alias("actual")) \
         .join(pred, "query_id").withColumn("correct", F.col("actual") == F.col("predicted"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from segmint.functions.cleaning import valid_features
 from segmint.functions.geometry import nearest_center
 from segmint.plans import common as C
 from segmint.plans.members import _APPLY_SQL, _CHANGES_SQL
-from segmint.session import work_dir
+from segmint.session import output_dir
 from segmint.sources.tables import FEATURES, read_table
 from segmint.streaming.sinks import read_sink
 from segmint.streaming.store import MemberStore
@@ -50,22 +53,34 @@ class SegmentScorer:
         self.spark.createDataFrame([(through,)], "through timestamp").write.mode("append") \
             .parquet(f"{self.path}/progress")
 
+    def catch_up(self, changes: DataFrame, runs: int) -> None:
+        """Process all changes that arrived since the last run, in ``runs`` runs of about equal size."""
+        last = self.last_processed()
+        new = changes if last is None else changes.where(F.col("ingest_time") > F.lit(last))
+        end = new.agg(F.max("ingest_time")).first()[0]
+        if end is None:
+            return
+        cuts = new.select(F.col("ingest_time").cast("double").alias("t")).approxQuantile("t", [i / runs for i in range(1, runs)], 0.001)
+        for through in sorted({*map(dt.datetime.fromtimestamp, cuts), end}):
+            self.run(new, through)
+
     def scores(self) -> DataFrame:
         return self.store.state().where("not _deleted and segment is not null").select("shopper_id", "segment.*")
 
 
 def incremental_rescore(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
-    """Catch the score table up with the whole change feed in ``runs`` runs."""
-    scorer = SegmentScorer(spark, work_dir(spark, "incremental_rescore"), C.prototypes(spark, folder))
+    """Catch the score table up with the change feed, in ``runs`` runs.
+
+    The table lasts: the next call takes only the changes that arrived since.
+    It belongs to the member export and the prototypes that it started from, so
+    other ones start a table of their own.
+    """
+    protos = C.prototypes(spark, folder)
+    export = read_table(spark, folder, "shoppers").agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    origin = hashlib.sha256(repr((export, protos)).encode()).hexdigest()[:16]
+    scorer = SegmentScorer(spark, output_dir(spark, f"incremental_rescore/{origin}", folder), protos)
     scorer.initialise(C.current(spark, folder))
-    changes = read_table(spark, folder, "profile_changes")
-    cuts = changes.select(F.col("ingest_time").cast("double").alias("t")) \
-        .approxQuantile("t", [i / runs for i in range(1, runs)], 0.001)
-    end = changes.agg(F.max("ingest_time")).collect()[0][0]
-    import datetime as dt
-    points = [dt.datetime.fromtimestamp(c, dt.timezone.utc).replace(tzinfo=None) for c in cuts] + [end]
-    for through in points:
-        scorer.run(changes, through)
+    scorer.catch_up(read_table(spark, folder, "profile_changes"), runs)
     return scorer.scores()
 
 

@@ -4,6 +4,8 @@ The table is Parquet partitioned by ``bucket = pmod(xxhash64(shopper_id), n)``.
 A merge reads only the buckets its changes touch, decides per member which
 version wins and rewrites exactly those buckets (dynamic partition
 overwrite, staged first because a job may not overwrite what it reads).
+A merge that breaks off while buckets are replaced is finished from its
+staged rows by the next one.
 
 Each row remembers the version that produced it: ``_t`` (event time or the
 export's ``updated_at``), ``_cid`` (change id, null for an exported row),
@@ -47,6 +49,7 @@ class MemberStore:
 
     def initialise(self, current: DataFrame) -> None:
         """Start from the current member rows (one per shopper)."""
+        self._finish()
         if read_sink(self.spark, self.table) is not None:
             return
         rows = current.select(
@@ -60,8 +63,23 @@ class MemberStore:
     def members(self) -> DataFrame:
         return self.state().where(~F.col("_deleted")).select(*SHOPPER_COLUMNS)
 
+    def _note(self, tag: str | None) -> None:
+        self.spark.createDataFrame([(tag,)], "tag string").write.mode("overwrite").parquet(f"{self.path}/replacing")
+
+    def _finish(self) -> None:
+        """Replace the buckets again whose replacement broke off."""
+        noted = read_sink(self.spark, f"{self.path}/replacing", "tag string")
+        for row in noted.where("tag is not null").collect() if noted is not None else []:
+            self._replace(row.tag)
+
+    def _replace(self, tag: str) -> None:
+        staged = self.spark.read.parquet(f"{self.path}/stage/{tag}")
+        overwrite_partitions(staged.select(*STATE_COLUMNS, *self.derived, "bucket"), self.table, "bucket")
+        self._note(None)
+
     def merge(self, changes: DataFrame, tag: str) -> DataFrame:
         """Merge a batch of changes; returns the new rows of the touched members."""
+        self._finish()
         changes = first_deliveries(changes)
         payload = F.struct("event_time", "change_id", "op", *PROFILE, "mall_code")
         latest = changes.groupBy("shopper_id").agg(F.max(payload).alias("c")) \
@@ -97,6 +115,6 @@ class MemberStore:
         # upsert keeps its mall_code and joined_on, as the batch merge does.
         stage = f"{self.path}/stage/{tag}"
         new.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        overwrite_partitions(staged.select(*STATE_COLUMNS, *self.derived, "bucket"), self.table, "bucket")
-        return staged.where(F.col("_changed")).select(*STATE_COLUMNS)
+        self._note(tag)
+        self._replace(tag)
+        return self.spark.read.parquet(stage).where(F.col("_changed")).select(*STATE_COLUMNS)

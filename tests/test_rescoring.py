@@ -62,6 +62,34 @@ def test_a_failed_merge_loses_no_change(scorer, monkeypatch):
     assert names(scorer) == {1: "High"}
 
 
+def test_buckets_lost_while_they_were_replaced_come_back(scorer, monkeypatch):
+    from segmint.streaming import store
+
+    def lose(df, path, partition):
+        # Stands in for a commit that broke off after the old files were gone.
+        df.where("false").write.mode("overwrite").partitionBy(partition).parquet(path)
+        raise OSError("disk lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "overwrite_partitions", lose)
+        with pytest.raises(OSError):
+            scorer.run(scorer.changes, DAY + dt.timedelta(days=9))
+    scorer.initialise(None)
+    assert names(scorer) == {1: "High"}
+
+
+def test_the_next_call_takes_only_new_changes(scorer, monkeypatch):
+    scorer.catch_up(scorer.changes, 3)
+    assert names(scorer) == {1: "High"}
+    taken, merge = [], scorer.store.merge
+    monkeypatch.setattr(scorer.store, "merge", lambda rows, tag: (taken.extend(r.change_id for r in rows.collect()), merge(rows, tag)))
+    scorer.catch_up(scorer.changes, 3)
+    assert taken == []
+    later = scorer.changes.sparkSession.createDataFrame([change(12, 1, "upsert", 20, 5)], scorer.changes.schema)
+    scorer.catch_up(scorer.changes.unionByName(later), 3)
+    assert taken == [12] and names(scorer) == {1: "Low"}
+
+
 def test_strict_parse_fails_whatever_is_read(spark):
     bad = spark.createDataFrame([(1, "1,F,20,30,40"), (2, "1,F,abc,2,3")], "line_id long, value string")
     for read in (lambda d: d.count(), lambda d: d.select("line_id").collect()):
