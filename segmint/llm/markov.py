@@ -17,7 +17,7 @@ from segmint.llm.bytetext import slices, word_hashes
 from segmint.llm.storage import materialise
 
 STATES, SYMBOLS = 8, 4096
-SPAN = 128
+SPAN, SPANS_AT_ONCE = 128, 2048
 BLOCK_BYTES = 16 << 20
 END = np.uint64(0)
 
@@ -51,28 +51,59 @@ class Model:
         start, move, emit = start + 0.1, move + 0.1, emit + 0.01
         return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
-    def expected_counts(self, spans: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and emissions over ``spans``, rows of symbols of which the first ``lengths`` count."""
-        n, steps = spans.shape
-        inside = np.arange(steps)[:, None] < lengths
-        seen = np.where(inside[..., None], self.emit[spans.T], 1.0)
+    def messages(self, spans: "Spans") -> tuple[np.ndarray, np.ndarray]:
+        """What the rest of its text tells each span: the states expected before it, and how well states after it explain what follows.
+
+        A span acts on both as a matrix.  All matrices are found side by side
+        and then applied along each text, so the cuts between spans change nothing.
+        """
+        enter, leave = np.tile(self.start, (len(spans.sizes), 1)), np.ones((len(spans.sizes), STATES))
+        cut = np.flatnonzero(~(spans.first & spans.last))
+        through, slot = np.empty((len(cut), STATES, STATES)), np.zeros(len(spans.sizes), np.int64)
+        slot[cut] = np.arange(len(cut))
+        for i in range(0, len(cut), SPANS_AT_ONCE):
+            own = cut[i: i + SPANS_AT_ONCE]
+            now = np.tile(np.eye(STATES), (len(own), 1, 1))
+            for t in range(SPAN):
+                seen = np.where((t < spans.sizes[own])[:, None], self.emit[spans.symbols[own, t]], 1.0)
+                now = ((now * seen[:, None]).reshape(-1, STATES) @ self.move).reshape(now.shape)
+                if t % 16 == 15:
+                    now /= now.max(axis=(1, 2), keepdims=True)
+            through[i: i + SPANS_AT_ONCE] = now
+        order = cut[np.argsort(spans.number[cut], kind="stable")]
+        steps = np.split(order, np.flatnonzero(np.diff(spans.number[order])) + 1) if len(order) else []
+        for at in steps[1:]:
+            enter[at] = np.einsum("ni,nij->nj", enter[at - 1], through[slot[at - 1]])
+            enter[at] /= enter[at].sum(axis=1, keepdims=True)
+        for at in steps[:0:-1]:
+            leave[at - 1] = np.einsum("nij,nj->ni", through[slot[at]], leave[at])
+            leave[at - 1] /= leave[at - 1].sum(axis=1, keepdims=True)
+        return enter, leave
+
+    def expected_counts(self, spans: "Spans", enter: np.ndarray, leave: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, moves and emissions over ``spans``, given their ``messages``."""
+        n, steps = spans.symbols.shape
+        inside = np.arange(steps)[:, None] < spans.sizes
+        seen = np.where(inside[..., None], self.emit[spans.symbols.T], 1.0)
         ahead, scale = np.empty((steps, n, STATES)), np.empty((steps, n, 1))
-        now = np.broadcast_to(self.start, (n, STATES))
+        now = enter
         for t in range(steps):
             now = (now @ self.move if t else now) * seen[t]
             scale[t] = now.sum(axis=1, keepdims=True)
             now = ahead[t] = now / scale[t]
-        back = np.ones((n, STATES))
-        posterior, moves = np.empty_like(ahead), np.zeros((STATES, STATES))
+        back = leave @ self.move.T
+        total = (now * back).sum(axis=1, keepdims=True)
+        back = back / total
+        posterior, moves = np.empty_like(ahead), now[~spans.last].T @ (leave / total)[~spans.last]
         for t in range(steps - 1, -1, -1):
             posterior[t] = ahead[t] * back
             if t:
                 after = seen[t] * back / scale[t]
                 moves += (ahead[t - 1] * inside[t][:, None]).T @ after
                 back = after @ self.move.T
-        flat, used = spans.T[inside], posterior[inside]
+        flat, used = spans.symbols.T[inside], posterior[inside]
         emitted = np.stack([np.bincount(flat, weights=used[:, k], minlength=SYMBOLS) for k in range(STATES)], axis=1)
-        return posterior[0].sum(axis=0), moves * self.move, emitted
+        return posterior[0][spans.first].sum(axis=0), moves * self.move, emitted
 
     def log10_likelihood(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Exact log10 probability of every sequence by the scaled forward recursion, all sequences side by side."""
@@ -91,14 +122,33 @@ class Model:
         return out
 
 
-def _spans(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut every sequence into spans of at most ``SPAN`` symbols, as the rows of a padded table."""
-    lengths = np.diff(starts)
-    pieces = -(-lengths // SPAN)
-    number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    begin = np.repeat(starts[:-1], pieces) + number * SPAN
-    size = np.minimum(SPAN, np.repeat(starts[1:], pieces) - begin)
-    return symbols[np.minimum(begin[:, None] + np.arange(SPAN), len(symbols) - 1)], size
+class Spans:
+    """Texts cut into spans of at most ``SPAN`` symbols, as the rows of a padded table."""
+
+    def __init__(self, symbols: np.ndarray, sizes: np.ndarray, number: np.ndarray, last: np.ndarray):
+        self.symbols, self.sizes, self.number, self.first, self.last = symbols, sizes, number, number == 0, last
+
+    @classmethod
+    def cut(cls, symbols: np.ndarray, starts: np.ndarray) -> "Spans":
+        pieces = -(-np.diff(starts) // SPAN)
+        number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        begin = np.repeat(starts[:-1], pieces) + number * SPAN
+        size = np.minimum(SPAN, np.repeat(starts[1:], pieces) - begin)
+        return cls(symbols[np.minimum(begin[:, None] + np.arange(SPAN), len(symbols) - 1)], size, number, number + 1 == np.repeat(pieces, pieces))
+
+    def __getitem__(self, rows: slice) -> "Spans":
+        return Spans(self.symbols[rows], self.sizes[rows], self.number[rows], self.last[rows])
+
+
+def expected_counts(model: Model, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Expected counts over whole texts, as one table: a row of starts, then moves, then emissions."""
+    spans, table = Spans.cut(symbols, starts), np.zeros((1 + STATES + SYMBOLS, STATES))
+    enter, leave = model.messages(spans)
+    for i in range(0, len(spans.sizes), SPANS_AT_ONCE):
+        rows = slice(i, i + SPANS_AT_ONCE)
+        start, move, emit = model.expected_counts(spans[rows], enter[rows], leave[rows])
+        table += np.concatenate([start[None], move, emit])
+    return table
 
 
 def train(texts: DataFrame, symbol_counts: np.ndarray, rounds: int, text: str = "text") -> Model:
@@ -117,14 +167,10 @@ def train(texts: DataFrame, symbol_counts: np.ndarray, rounds: int, text: str =
         shared = spark.sparkContext.broadcast(model)
 
         def expect(batches):
-            start, move, emit = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((SYMBOLS, STATES))
+            table = np.zeros((1 + STATES + SYMBOLS, STATES))
             for batch in batches:
                 for symbols, starts in zip(*batch.columns):
-                    spans, sizes = _spans(np.frombuffer(symbols.as_py(), np.uint16), np.frombuffer(starts.as_py(), np.int64))
-                    for i in range(0, len(spans), 2048):
-                        s, m, e = shared.value.expected_counts(spans[i: i + 2048], sizes[i: i + 2048])
-                        start, move, emit = start + s, move + m, emit + e
-            table = np.concatenate([start[None], move, emit])
+                    table += expected_counts(shared.value, np.frombuffer(symbols.as_py(), np.uint16), np.frombuffer(starts.as_py(), np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(table))), *(pa.array(c) for c in table.T.copy())],
                                              names=["row", *(f"s{k}" for k in range(STATES))])
 

@@ -366,6 +366,33 @@ def test_forward_recursion_sums_over_all_state_paths():
         assert math.isclose(got, math.log10(sum(reach.values())), rel_tol=1e-9)
 
 
+def test_training_counts_cover_whole_texts():
+    rng = np.random.default_rng(19)
+    n = markov.STATES
+    start, move, emit = rng.random(n), rng.random((n, n)) ** 4, rng.random((markov.SYMBOLS, n)) ** 4
+    model = markov.Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+    starts = np.cumsum([0, 1, 5, markov.SPAN, 3 * markov.SPAN + 7, markov.SPAN + 1, 2 * markov.SPAN])
+    symbols = rng.integers(0, 50, starts[-1]).astype(np.uint16)
+    want = np.zeros((1 + n + markov.SYMBOLS, n))
+    for a, b in zip(starts, starts[1:]):
+        seen = model.emit[symbols[a:b]]
+        ahead, back = [model.start * seen[0]], [np.ones(n)]
+        for x in seen[1:]:
+            ahead.append((ahead[-1] / ahead[-1].sum()) @ model.move * x)
+        for x in seen[:0:-1]:
+            back.append(model.move @ (x * back[-1] / back[-1].sum()))
+        back.reverse()
+        for t in range(b - a):
+            state = ahead[t] * back[t] / (ahead[t] * back[t]).sum()
+            want[1 + n + symbols[a + t]] += state
+            if t:
+                pair = ahead[t - 1][:, None] * model.move * (seen[t] * back[t])
+                want[1: 1 + n] += pair / pair.sum()
+            else:
+                want[0] += state
+    assert np.allclose(markov.expected_counts(model, symbols, starts), want, rtol=1e-8, atol=1e-10)
+
+
 def test_word_counts_behind_the_likelihood(spark):
     rng = random.Random(12)
     texts = ODD_TEXTS + [sentence(rng, 20, "ab") for _ in range(40)]
