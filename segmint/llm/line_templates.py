@@ -47,14 +47,17 @@ def _recurring(lines: DataFrame, places: DataFrame, min_docs: int, min_constant:
     ``places`` holds the hashes of ``lines``, which is read again only for the
     text of lines that may belong to a template.
     """
-    counted = materialise(places.select("h", "leaf", "copy").distinct().groupBy("h", "leaf").agg(F.count(F.lit(1)).alias("docs")), "lines")
+    # One occurrence of each line, its spot, is enough to read the text again; so a common line's text isn't gathered.
+    spot = F.xxhash64("key", "copy", "place").alias("spot")
+    counted = materialise(places.select("h", "leaf", "copy", spot).groupBy("h", "leaf", "copy").agg(F.min("spot").alias("spot"))
+                          .groupBy("h", "leaf").agg(F.count(F.lit(1)).alias("docs"), F.min("spot").alias("spot")), "lines")
     plain = counted.where(F.col("docs") >= min_docs).select("h")
     # Only leaves with several different lines can hold a variable field.
     leaves = counted.where("leaf is not null").groupBy("leaf").agg(F.count(F.lit(1)).alias("lines"), F.sum("docs").alias("all")).where(
         (F.col("lines") > 1) & (F.col("all") >= min_docs)).select("leaf")
     open_lines = counted.join(leaves, "leaf", "left_semi")
-    content = (lines.where("leaf is not null").select(F.xxhash64("line").alias("h"), "line").join(open_lines.select("h"), "h", "left_semi")
-               .dropDuplicates(["h"]))
+    content = (lines.where("leaf is not null").select(F.xxhash64("line").alias("h"), spot, "line")
+               .join(open_lines.select("h", "spot"), ["h", "spot"], "left_semi").select("h", "line").dropDuplicates(["h"]))
     tokens = materialise(content.join(open_lines, "h").select(
         "h", "leaf", "docs", F.posexplode(F.split("line", " ")).alias("place", "token")), "line-tokens")
     common = (tokens.groupBy("leaf", "place", "token").agg(F.sum("docs").alias("seen"))
