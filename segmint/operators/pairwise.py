@@ -74,7 +74,8 @@ def squared_silhouette(assigned: DataFrame, features: Sequence[str], weight: str
         F.sum(w).alias("n"), F.sum(w * length2).alias("q"), *[F.sum(w * F.col(f)).alias(f"s_{f}") for f in features]).collect()
     own, others = [F.lit(None).cast("double")] * 2, [F.lit(None).cast("double")] * 2
     for c in clusters:
-        total = length2 * c["n"] - sum((F.col(f) * (2 * c[f"s_{f}"]) for f in features), F.lit(0)) + F.lit(c["q"])
+        # A sum may fit an INT while its product with a feature does not.
+        total = length2 * c["n"] - sum((F.col(f).cast("bigint") * (2 * c[f"s_{f}"]) for f in features), F.lit(0)) + F.lit(c["q"])
         inside = F.col("cluster_id") == c["cluster_id"]
         own.append(F.when(inside, F.try_divide(total, F.lit(c["n"] - 1))).cast("double"))
         others.append(F.when(~inside, total / F.lit(c["n"])).cast("double"))

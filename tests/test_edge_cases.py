@@ -72,6 +72,14 @@ def test_single_member_cluster_has_no_silhouette(spark):
     assert got == {0: (2, 1.0), 1: (1, 0.0), None: (3, pytest.approx(2 / 3))}
 
 
+def test_silhouette_of_sums_near_the_int_limit(spark):
+    from segmint.operators.pairwise import squared_silhouette
+
+    pts = spark.createDataFrame([(0, 50, 0, 0, 10_000_000), (1, 60, 0, 0, 10_000_000)], "cluster_id int, x int, y int, z int, w bigint")
+    got = {r.cluster_id: r.silhouette for r in squared_silhouette(pts, XYZ, "w").collect()}
+    assert got == {0: 1.0, 1: 1.0, None: 1.0}
+
+
 def test_far_queries_find_their_neighbours_in_coarse_cells(spark):
     rng = random.Random(5)
     train = spark.createDataFrame([(i, *(rng.randrange(40) for _ in XYZ), "AB"[i % 2]) for i in range(400)],
