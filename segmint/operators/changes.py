@@ -67,6 +67,17 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     return out.select(*SHOPPER_COLUMNS)
 
 
+def later_changes(changes: DataFrame, current: DataFrame) -> DataFrame:
+    """The changes that came after their member's current row, and all changes of members without one.
+
+    There may be very many members, so their rows are never broadcast.  Each
+    has one row, so Spark can divide a hot member's changes over tasks by itself.
+    """
+    since = current.select("shopper_id", F.col("updated_at").alias("_since"))
+    return changes.join(since.hint("merge"), "shopper_id", "left") \
+        .where(F.col("_since").isNull() | (F.col("event_time") > F.col("_since"))).drop("_since")
+
+
 def state_as_of(shoppers: DataFrame, changes: DataFrame, at: Column) -> DataFrame:
     """Member table as it stood at instant ``at`` (a timestamp literal)."""
     from segmint.operators.members import current_members

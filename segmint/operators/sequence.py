@@ -4,7 +4,9 @@ A window partitioned by a key alone puts every row of that key in one
 task.  These helpers split each key's sequence into time buckets: the
 window runs per (key, bucket), and the single value that crosses a bucket
 border comes from a per-(key, bucket) summary with one row per non-empty
-bucket, which is small and ranked cheaply.
+bucket, which is ranked cheaply.  With many keys that summary is a large
+table, so its joins ask for a merge: by the size of compressed files, Spark
+might take it for small and broadcast it through the driver.
 """
 
 from __future__ import annotations
@@ -21,11 +23,12 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], salt_of:
 
     ``big`` rows get a salt in ``[0, n_salt)`` from ``salt_of``; ``small``
     (few rows per key) is replicated once per salt.  A hot key is then
-    spread over ``n_salt`` tasks.
+    spread over ``n_salt`` tasks.  ``small`` has few rows per key, but may have
+    very many keys, so it is never broadcast.
     """
     b = big.withColumn("_salt", F.pmod(salt_of, F.lit(n_salt)).cast("int"))
     s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salt - 1))))
-    return b.join(s, [*keys, "_salt"], how).drop("_salt")
+    return b.join(s.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def previous_value(df: DataFrame, key: str, bucket: Column, order: Sequence[str], value: Column,
@@ -41,7 +44,7 @@ def previous_value(df: DataFrame, key: str, bucket: Column, order: Sequence[str]
     ws = Window.partitionBy(key).orderBy("_bk")
     carry = summ.withColumn("_prev", F.lag("_last").over(ws)).select(
         key, "_bk", F.col("_prev._v").alias("_carry"))
-    d = d.join(carry, [key, "_bk"], "left")
+    d = d.join(carry.hint("merge"), [key, "_bk"], "left")
     return d.withColumn(out, F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_lag"))) \
         .drop("_bk", "_v", "_lag", "_pos", "_carry")
 
@@ -56,6 +59,6 @@ def next_value(df: DataFrame, key: str, bucket: Column, order: Sequence[str], va
     summ = d.groupBy(key, "_bk").agg(F.min(F.struct(*[F.col(o) for o in order], F.col("_v"))).alias("_first"))
     ws = Window.partitionBy(key).orderBy("_bk")
     carry = summ.withColumn("_nx", F.lead("_first").over(ws)).select(key, "_bk", F.col("_nx._v").alias("_carry"))
-    d = d.join(carry, [key, "_bk"], "left")
+    d = d.join(carry.hint("merge"), [key, "_bk"], "left")
     return d.withColumn(out, F.when(F.col("_rpos") == 1, F.col("_carry")).otherwise(F.col("_lead"))) \
         .drop("_bk", "_v", "_lead", "_rpos", "_carry")

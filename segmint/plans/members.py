@@ -10,10 +10,10 @@ from segmint.functions.geometry import nearest_center
 from segmint.functions.timeutil import utc_instant, utc_month
 from segmint.operators import changes as CH
 from segmint.operators import members as M
-from segmint.operators.sequence import next_value, previous_value, salted_join
+from segmint.operators.sequence import next_value, previous_value
 from segmint.plans import common as C
 from segmint.plans import segments as S
-from segmint.session import output_dir
+from segmint.session import output_dir, work_dir
 from segmint.streaming.sinks import read_sink
 from segmint.sources.tables import FEATURES, SHOPPER_COLUMNS, read_table
 
@@ -113,19 +113,21 @@ def segment_history(spark: SparkSession, folder: str) -> DataFrame:
 
     States are the current row and every later change of a member; ordered
     steps (previous state, next interval start) use the bucketed helpers so
-    the house card's long history is spread over many tasks.
+    the house card's long history is spread over many tasks.  Those steps read
+    the states several times, so they are written once.
     """
     protos = C.prototypes(spark, folder)
     cur = C.current(spark, folder)
-    chg = _changes(spark, folder)
-    base_t = cur.select("shopper_id", F.col("updated_at").alias("_base_t"))
-    chg_j = salted_join(chg, base_t, ["shopper_id"], F.xxhash64("change_id"), 16, "left")
-    later = chg_j.where(F.col("_base_t").isNull() | (F.col("event_time") > F.col("_base_t")))
+    chg = _changes(spark, folder, ["shopper_id", "op", "event_time", *FEATURES])
+    later = CH.later_changes(chg, cur)
     states = cur.select("shopper_id", F.col("updated_at").alias("t"), F.lit(None).cast("bigint").alias("cid"),
                         F.lit(True).alias("live"), *FEATURES) \
         .unionByName(later.select("shopper_id", F.col("event_time").alias("t"), F.col("change_id").alias("cid"),
                                   (F.col("op") == "upsert").alias("live"), *FEATURES))
-    states = _segment_of(states, protos, "seg").withColumn("seg", F.when(F.col("live"), F.col("seg")))
+    path = work_dir(spark, "segment_history")
+    _segment_of(states, protos, "seg").select(
+        "shopper_id", "t", "cid", "live", F.when(F.col("live"), F.col("seg")).alias("seg")).write.parquet(path)
+    states = spark.read.parquet(path)
     value = F.struct(F.col("live"), F.col("seg"))
     bucket = F.date_trunc("hour", F.col("t"))
     prev = previous_value(states, "shopper_id", bucket, ["t", "cid"], value, "_prev")

@@ -80,6 +80,24 @@ def test_silhouette_of_sums_near_the_int_limit(spark):
     assert got == {0: 1.0, 1: 1.0, None: 1.0}
 
 
+def test_joins_on_member_ids_are_not_broadcast(spark):
+    """Spark would broadcast tables this small, and large ones that it takes for small."""
+    from segmint.operators.changes import later_changes
+    from segmint.operators.sequence import next_value, previous_value, salted_join
+
+    rows = spark.createDataFrame([(1, 5), (1, 7), (2, 6)], "shopper_id bigint, t int") \
+        .withColumn("event_time", F.timestamp_seconds("t"))
+    current = spark.createDataFrame([(1, 5)], "shopper_id bigint, s int").withColumn("updated_at", F.timestamp_seconds("s"))
+    later = later_changes(rows, current)
+    assert sorted(r.t for r in later.collect()) == [6, 7]
+    salted = salted_join(rows, current, ["shopper_id"], F.col("t"), 4)
+    assert sorted(r.t for r in salted.collect()) == [5, 7]
+    before = previous_value(rows, "shopper_id", F.col("t") % 2, ["t"], F.col("t"), "v")
+    after = next_value(rows, "shopper_id", F.col("t") % 2, ["t"], F.col("t"), "v")
+    for df in (later, salted, before, after):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_far_queries_find_their_neighbours_in_coarse_cells(spark):
     rng = random.Random(5)
     train = spark.createDataFrame([(i, *(rng.randrange(40) for _ in XYZ), "AB"[i % 2]) for i in range(400)],
