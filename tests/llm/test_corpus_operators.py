@@ -406,3 +406,17 @@ def test_word_counts_behind_the_likelihood(spark):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(ws), sum(w in count for w in ws), total)
         assert math.isclose(got[i].base_score, base, rel_tol=1e-9) and got[i].score < 0
     assert markov.score_texts(table.limit(0), "held").count() == 0
+
+
+def test_only_words_that_may_disclose_a_value_are_counted_over_the_corpus(spark, monkeypatch):
+    """The addresses and their owners are made up for this test."""
+    from segmint.llm import privacy
+
+    counted, count = [], privacy._corpus_counts
+    monkeypatch.setattr(privacy, "_corpus_counts", lambda docs, words, text: (counted.append(words.count()), count(docs, words, text))[1])
+    owners = ["alder", "birch", "cedar", "dogwood", "elder"]
+    rows = [(10 * i + j, f"please write {name} at box{i}@mail.example number {'x' * (j + 3)}") for i, name in enumerate(owners) for j in range(4)]
+    docs = spark.createDataFrame(rows + [(1000 + i, "nothing to see") for i in range(200)], "doc_id long, text string")
+    words = {r.doc_id: r.words for r in privacy.sensitive_spans(docs).collect()}
+    assert counted == [len(owners)]
+    assert [[(w.start, w.end) for w in words[10 * i]] for i in range(5)] == [[(13, 13 + len(name))] for name in owners]
