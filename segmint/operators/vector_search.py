@@ -35,6 +35,32 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
+def nearest_columns(a: np.ndarray, b: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``row, column, squared distance`` for at least the ``k`` rows of ``b`` nearest to each row of ``a``, ties included.
+
+    A matrix product gives all distances to within rounding; only those that
+    may be among the ``k`` least are worked out exactly.
+    """
+    k = min(k, len(b))
+    length = (b ** 2).sum(axis=1)
+    rows, columns = [], []
+    step = max(1, BUFFER // max(1, len(b)))
+    for i in range(0, len(a), step):
+        part = a[i: i + step]
+        own = (part ** 2).sum(axis=1)
+        near = own[:, None] + length - 2 * (part @ b.T)
+        bound = np.partition(near, k - 1, axis=1)[:, k - 1] + SLACK * (own + length.max())
+        row, column = np.nonzero(~(near > bound[:, None]))
+        rows.append(row + i)
+        columns.append(column)
+    row, column = np.concatenate(rows), np.concatenate(columns)
+    d2 = np.empty(len(row))
+    step = max(1, BUFFER // a.shape[1])
+    for i in range(0, len(row), step):
+        d2[i: i + step] = ((a[row[i: i + step]] - b[column[i: i + step]]) ** 2).sum(axis=1)
+    return row, column, d2
+
+
 def _rows(column: pa.Array, dim: int) -> np.ndarray:
     return np.asarray(column.flatten(), dtype=np.float64).reshape(len(column), dim)
 
@@ -111,11 +137,13 @@ def _search(asked: DataFrame, placed: DataFrame, k: int, rows_per_block: int) ->
     def nearest(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         if q.empty or t.empty:
             return pd.DataFrame({c: [] for c in ("query_id", "train_id", "d2", "label", "seen")})
-        d2 = squared_distances(np.stack(q["qv"].to_numpy()), np.stack(t["tv"].to_numpy()))
+        row, column, d2 = nearest_columns(np.stack(q["qv"].to_numpy()), np.stack(t["tv"].to_numpy()), k)
         ids, n = t["train_id"].to_numpy(), min(k, len(t))
-        best = np.lexsort((np.broadcast_to(ids, d2.shape), d2), axis=1)[:, :n]
-        row, column = np.repeat(np.arange(len(q)), n), best.ravel()
-        return pd.DataFrame({"query_id": q["query_id"].to_numpy()[row], "train_id": ids[column], "d2": d2[row, column],
+        order = np.lexsort((ids[column], d2, row))
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        best = order[place < n]
+        row, column, d2 = row[best], column[best], d2[best]
+        return pd.DataFrame({"query_id": q["query_id"].to_numpy()[row], "train_id": ids[column], "d2": d2,
                              "label": t["label"].to_numpy()[column], "seen": np.where(np.arange(len(row)) % n, 0, len(t))})
 
     kinds = {c: t.simpleString() for c, t in [("q", asked.schema["query_id"].dataType), ("t", placed.schema["train_id"].dataType),

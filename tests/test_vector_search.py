@@ -53,3 +53,17 @@ def test_few_or_no_training_vectors(spark):
     none = table(spark, vectors).limit(0)
     assert nearest_vectors(table(spark, vectors), none, 3, "embedding", "vec_id", "vec_id", "label").count() == 0
     assert nearest_vectors(none, table(spark, vectors), 3, "embedding", "vec_id", "vec_id", "label").count() == 0
+
+
+def test_nearest_columns_keep_all_ties_and_exact_distances():
+    import numpy as np
+
+    from segmint.operators.vector_search import nearest_columns
+
+    rng = np.random.default_rng(3)
+    a, b = 1e3 + rng.integers(0, 3, (40, 8)).astype(float), 1e3 + rng.integers(0, 3, (300, 8)).astype(float)
+    exact = ((a[:, None] - b) ** 2).sum(axis=2)
+    row, column, d2 = nearest_columns(a, b, 3)
+    assert (d2 == exact[row, column]).all()
+    needed = exact <= np.sort(exact, axis=1)[:, 2:3]
+    assert {*zip(*np.nonzero(needed))} <= {*zip(row, column)} and len(row) < exact.size / 2
