@@ -23,6 +23,9 @@
    the query side is salted so that one tuple holding a large share of the
    queries is spread over many tasks.
 
+Each table here may have a row per distinct point and level, so the joins ask
+for a merge; by the size of compressed files Spark might broadcast them.
+
 Real-valued vectors, where no grid helps, have their own search in ``vector_search``.
 """
 
@@ -137,7 +140,7 @@ def knn_distinct(query_points: DataFrame, train: DataFrame, k: int, features: Se
     counts = t_lv.groupBy(*group, "_lvl", *cell_cols).agg(F.count(F.lit(1)).alias("_cnt"))
     q_lv = query_points.select(*group, *features, levels).select("*", *cells())
     with_counts = q_lv.select("*", own_part(*features)).join(
-        counts.select("*", every_part), [*group, "_lvl", *cell_cols, "_part"], "inner")
+        counts.select("*", every_part).hint("merge"), [*group, "_lvl", *cell_cols, "_part"], "inner")
     if group:
         need = totals.select(*group, F.least(F.col("_n"), F.lit(k)).alias("_need"))
         with_counts = with_counts.join(need, group, "inner")
@@ -165,7 +168,7 @@ def knn_distinct(query_points: DataFrame, train: DataFrame, k: int, features: Se
     probe = probe.where(gap2 <= reach_bound)
     t_side = t_lv.select(*group, "_lvl", *cell_cols, own_part("train_id"), "train_id", "label",
                          *[F.col(f).alias(f"_t_{f}") for f in features])
-    cand = probe.select("*", every_part).join(t_side, [*group, "_lvl", *cell_cols, "_part"], "inner")
+    cand = probe.select("*", every_part).join(t_side.hint("merge"), [*group, "_lvl", *cell_cols, "_part"], "inner")
     d2 = _sq([F.col(f) for f in features], [F.col(f"_t_{f}") for f in features])
     w = Window.partitionBy(*group, *features).orderBy("_d2", "train_id")
     ranked = cand.select(*group, *features, "train_id", "label", d2.alias("_d2")) \
@@ -226,6 +229,6 @@ def predict(query: DataFrame, train: DataFrame, k: int, features: Sequence[str],
     key = [*group, *features]
     pred = predict_from_votes(votes(per_tuple, key), key, rule)
     nearest = per_tuple.where(F.col("rank") == 1).select(*key, F.col("distance").alias("nearest_distance"))
-    per = pred.join(nearest, key, "inner")
+    per = pred.join(nearest.hint("merge"), key, "inner")
     joined = salted_join(q, per, key, F.xxhash64("query_id"), n_salt)
     return joined.select(*group, "query_id", "predicted", "nearest_distance")

@@ -215,7 +215,7 @@ def knn_scoring_handler(out: str, train: DataFrame, k: int = 3) -> Callable[[Dat
         req = batch.where(valid_features()).select("request_id", "requested_at", *FEATURES)
         pred = N.predict(req, train, k, FEATURES, "request_id", "shopper_id", "label", "majority")
         scored = req.select("request_id", "requested_at").join(
-            pred.select(F.col("query_id").alias("request_id"), "predicted", "nearest_distance"), "request_id")
+            pred.select(F.col("query_id").alias("request_id"), "predicted", "nearest_distance").hint("merge"), "request_id")
         _store_scores(scored, out, batch_id)
     return handle
 

@@ -98,6 +98,14 @@ def test_joins_on_member_ids_are_not_broadcast(spark):
         assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_neighbour_joins_are_not_broadcast(spark):
+    train = spark.createDataFrame([(i, i, i, i, "A") for i in range(9)], "train_id bigint, x int, y int, z int, label string")
+    query = spark.createDataFrame([(1, 4, 4, 4)], "query_id bigint, x int, y int, z int")
+    found = N.predict(query, train, 3, XYZ, "query_id", "train_id")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.predicted, r.nearest_distance) for r in found.collect()] == [("A", 0.0)]
+
+
 def test_far_queries_find_their_neighbours_in_coarse_cells(spark):
     rng = random.Random(5)
     train = spark.createDataFrame([(i, *(rng.randrange(40) for _ in XYZ), "AB"[i % 2]) for i in range(400)],
