@@ -80,15 +80,16 @@ class MemberStore:
     def merge(self, changes: DataFrame, tag: str) -> DataFrame:
         """Merge a batch of changes; returns the new rows of the touched members."""
         self._finish()
-        changes = first_deliveries(changes)
+        # Known from the ids alone, before the changes are reduced.
+        touched = [r[0] for r in changes.select(bucket_of("shopper_id", self.n).alias("bucket")).distinct().collect()]
+        changes = first_deliveries(changes.select("change_id", "ingest_time", "shopper_id", "event_time", "op", *PROFILE, "mall_code"))
         payload = F.struct("event_time", "change_id", "op", *PROFILE, "mall_code")
         latest = changes.groupBy("shopper_id").agg(F.max(payload).alias("c")) \
             .withColumn("bucket", bucket_of("shopper_id", self.n))
-        touched = [r[0] for r in latest.select("bucket").distinct().collect()]
         if not touched:
             return latest.limit(0)
         old = self.state().where(F.col("bucket").isin(touched))
-        j = old.alias("s").join(latest.alias("l"), ["shopper_id", "bucket"], "full_outer")
+        j = old.alias("s").join(latest.hint("merge").alias("l"), ["shopper_id", "bucket"], "full_outer")
         c, has = F.col("l.c"), F.col("s._t").isNotNull()
         beats = c.isNotNull() & (
             ~has
