@@ -420,3 +420,19 @@ def test_only_words_that_may_disclose_a_value_are_counted_over_the_corpus(spark,
     words = {r.doc_id: r.words for r in privacy.sensitive_spans(docs).collect()}
     assert counted == [len(owners)]
     assert [[(w.start, w.end) for w in words[10 * i]] for i in range(5)] == [[(13, 13 + len(name))] for name in owners]
+
+
+def test_edges_of_components_are_computed_once(spark):
+    from segmint.llm.components import connected_components
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def through(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    edges = spark.range(300).selectExpr("id - id % 10 as u", "id as v").mapInArrow(through, "u long, v long")
+    found = {r.node: r.root for r in connected_components(edges).collect()}
+    assert found == {i: i - i % 10 for i in range(300) if i % 10}
+    assert seen.value == 300
