@@ -422,6 +422,19 @@ def test_only_words_that_may_disclose_a_value_are_counted_over_the_corpus(spark,
     assert [[(w.start, w.end) for w in words[10 * i]] for i in range(5)] == [[(13, 13 + len(name))] for name in owners]
 
 
+def test_words_beyond_their_limit_are_not_counted_on(spark, monkeypatch):
+    from segmint.llm import privacy
+    from segmint.llm.bytetext import LETTERS, word_hashes
+
+    listed, count = [], privacy._word_counts
+    monkeypatch.setattr(privacy, "_word_counts", lambda docs, words, text: (listed.append(words.count()), count(docs, words, text))[1])
+    texts = [f"common {'seldom' if i % 100 == 0 else 'often'} number{'x' * i}" for i in range(400)]
+    common, seldom, often = word_hashes(pa.array(["common seldom often"]), between=LETTERS)[0].view("int64").tolist()
+    words = spark.createDataFrame([(common, 20.0), (seldom, 4.0), (often, 400.0)], "word long, limit double")
+    assert {tuple(r) for r in privacy._corpus_counts(docs(spark, texts), words, "text").collect()} == {(seldom, 4), (often, 396)}
+    assert listed[0] == 3 and listed[-1] == 2
+
+
 def test_edges_of_components_are_computed_once(spark):
     from segmint.llm.components import connected_components
 
