@@ -49,6 +49,15 @@ def test_source_differences_match_sql(docs):
     assert_same(divergence.source_divergence(docs), tables(docs), divergence.SOURCE_DIVERGENCE_SQL)
 
 
+def test_rare_terms_are_never_written(docs, monkeypatch):
+    written, write = [], divergence.materialise
+    monkeypatch.setattr(divergence, "materialise", lambda df, name: (written.append((name, write(df, name))), written[-1][1])[1])
+    plain = docs.selectExpr("coalesce(text, '') as text", "coalesce(lang, '') as lang", "coalesce(source, '') as source")
+    kept = {(r.lang, r.term) for r in divergence.frequent_terms(plain, 10).collect()}
+    terms = [(r.lang, r.term) for name, level in written if name == "prefixes" for r in level.where("term is not null").collect()]
+    assert terms and set(terms) == kept
+
+
 def test_many_sources_are_compared_in_blocks(docs, monkeypatch):
     monkeypatch.setattr(divergence, "SOURCES_PER_BLOCK", 2)
     monkeypatch.setattr(divergence, "TERMS_PER_BLOCK", 8)
